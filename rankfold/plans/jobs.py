@@ -377,3 +377,88 @@ def warm_start_fit(spark, folder, steps: int = JOB_STEPS):
                   read_table(spark, folder, "item_vectors"), cfg,
                   model_root=new_run_dir(spark, "warm_start_fit"))
     return result.history
+
+
+# ---- rating maintenance, profiles and approximate counts ---------------------------------
+
+def upsert_latest_ratings(spark, folder):
+    """Latest ratings of ``ratings`` merged with the later batch ``new_ratings``."""
+    from rankfold.operators.upsert import LatestTable
+    table = LatestTable(spark, new_run_dir(spark, "latest_ratings_table"))
+    table.initialise(_ratings(spark, folder))
+    table.merge(read_table(spark, folder, "new_ratings"))
+    return table.read()
+
+
+def load_ratings_checked(spark, folder):
+    """Rating rows read with the declared schema, each marked 'ok' or 'null_key'."""
+    from rankfold.sources.checked import load_ratings_checked as load
+    result = load(spark, f"{folder.rstrip('/')}/ratings.parquet", new_run_dir(spark, "ratings_checked"))
+    return result.rows
+
+
+def ratings_profile(spark, folder):
+    from rankfold.operators.profile import ratings_profile as profile
+    return profile(_ratings(spark, folder))
+
+
+def orphan_ratings_report(spark, folder):
+    from rankfold.operators.profile import orphan_ratings_report as report
+    return report(_ratings(spark, folder), read_table(spark, folder, "movies"))
+
+
+def approx_item_support(spark, folder):
+    from rankfold.operators.profile import approx_item_support as est
+    return est(_ratings(spark, folder))
+
+
+def approx_dataset_stats(spark, folder):
+    from rankfold.operators.profile import approx_dataset_stats as est
+    return est(_ratings(spark, folder))
+
+
+def approx_popular_items(spark, folder):
+    from rankfold.operators.profile import approx_popular_items as est
+    return est(_ratings(spark, folder))
+
+
+def approx_user_degree_quantiles(spark, folder):
+    from rankfold.operators.profile import approx_user_degree_quantiles as est
+    return est(_ratings(spark, folder))
+
+
+# ---- saved-model serving and evaluation --------------------------------------------------
+
+def _model(spark, folder):
+    from rankfold.operators import serving as SV
+    users = SV.valid_users(read_table(spark, folder, "user_vectors"), CONFIG.k)
+    items = SV.valid_items(read_table(spark, folder, "item_vectors"), CONFIG.k)
+    return users, items
+
+
+def load_model_checked(spark, folder):
+    """Every saved-model row with its status (duplicate, null_vector, bad_length, nan, null_bias, ok)."""
+    from rankfold.operators.serving import model_row_status
+    return model_row_status(read_table(spark, folder, "user_vectors"),
+                            read_table(spark, folder, "item_vectors"), CONFIG.k)
+
+
+def score_requests_with_model(spark, folder):
+    """Each distinct request scored with the saved model, or the reason it cannot be."""
+    from rankfold.operators.serving import score_requests
+    users, items = _model(spark, folder)
+    return score_requests(read_table(spark, folder, "score_requests"), users, items, CONFIG.k)
+
+
+def evaluate_saved_model(spark, folder):
+    """AUC per user of the saved model: rated movies against never-rated ones."""
+    from rankfold.operators.serving import per_user_auc, rated_pairs
+    users, items = _model(spark, folder)
+    return per_user_auc(users, items, rated_pairs(_ratings(spark, folder)), CONFIG.k)
+
+
+def recommend_top_items(spark, folder):
+    """Ten best never-rated movies per known user under the saved model."""
+    from rankfold.operators.serving import rated_pairs, recommend_top_items as top
+    users, items = _model(spark, folder)
+    return top(users, items, rated_pairs(_ratings(spark, folder)), 10, CONFIG.k)

@@ -280,3 +280,97 @@ PREPARE_ACTIVITY_INTERACTIONS_SQL = _purchase_prepare("""(
                        THEN TRY_CAST(json_extract_string(try_cast(props AS JSON), '$.k') AS BIGINT) END AS item_id,
          value AS rating, event_type AS type, ts AS rating_timestamp
   FROM events)""", 1)
+
+
+UPSERT_LATEST_RATINGS_SQL = """
+WITH allr AS (
+  SELECT user_id, movie_id, rating, rating_timestamp FROM ratings
+  UNION ALL SELECT user_id, movie_id, rating, rating_timestamp FROM new_ratings),
+sel AS (SELECT * FROM allr WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)
+SELECT user_id, movie_id, rating, rating_timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY rating_timestamp DESC NULLS LAST, rating DESC NULLS LAST) AS rn
+  FROM sel) WHERE rn = 1"""
+
+LOAD_RATINGS_CHECKED_SQL = """
+SELECT rating_id, user_id, movie_id, rating, type, rating_timestamp,
+       CASE WHEN user_id IS NOT NULL AND movie_id IS NOT NULL THEN 'ok' ELSE 'null_key' END AS status
+FROM ratings"""
+
+RATINGS_PROFILE_SQL = """
+SELECT type, count(*) AS n_rows, count(DISTINCT rating_id) AS n_ids,
+       count(*) FILTER (WHERE user_id IS NULL) AS n_null_user,
+       count(*) FILTER (WHERE movie_id IS NULL) AS n_null_movie,
+       count(*) FILTER (WHERE rating IS NULL) AS n_null_rating,
+       count(*) FILTER (WHERE rating_timestamp IS NULL) AS n_null_ts,
+       min(rating_timestamp) AS min_ts, max(rating_timestamp) AS max_ts
+FROM ratings GROUP BY type"""
+
+ORPHAN_RATINGS_REPORT_SQL = """
+SELECT r.movie_id, count(*) AS n_rows, count(DISTINCT r.user_id) AS n_users,
+       min(r.rating_timestamp) AS first_ts, max(r.rating_timestamp) AS last_ts
+FROM ratings r
+WHERE r.movie_id IS NOT NULL AND r.movie_id NOT IN (SELECT movie_id FROM movies WHERE movie_id IS NOT NULL)
+GROUP BY r.movie_id"""
+
+_STATUS = """CASE WHEN count(*) OVER (PARTITION BY {key}) > 1 THEN 'duplicate'
+            WHEN v IS NULL THEN 'null_vector'
+            WHEN len(v) <> {k} THEN 'bad_length'
+            WHEN list_bool_or(list_transform(v, lambda x: isnan(x))) THEN 'nan'
+            {bias}ELSE 'ok' END"""
+
+_USER_STATUS = _STATUS.format(key="user_id", k=K, bias="")
+_ITEM_STATUS = _STATUS.format(key="movie_id", k=K, bias="WHEN b IS NULL THEN 'null_bias'\n            ")
+
+LOAD_MODEL_CHECKED_SQL = f"""
+SELECT 'user' AS entity, user_id AS key, {_USER_STATUS} AS status FROM user_vectors
+UNION ALL
+SELECT 'item' AS entity, movie_id AS key, {_ITEM_STATUS} AS status FROM item_vectors"""
+
+VALID_MODEL_CTES = f"""
+vu AS (SELECT user_id, v FROM (SELECT user_id, v, {_USER_STATUS} AS status FROM user_vectors)
+       WHERE status = 'ok'),
+vi AS (SELECT movie_id, v, b FROM (SELECT movie_id, v, b, {_ITEM_STATUS} AS status FROM item_vectors)
+       WHERE status = 'ok')"""
+
+SCORE_REQUESTS_WITH_MODEL_SQL = _with(VALID_MODEL_CTES) + f""",
+req AS (SELECT DISTINCT request_id, user_id, movie_id FROM score_requests)
+SELECT r.request_id, r.user_id, r.movie_id,
+       CASE WHEN vu.v IS NOT NULL AND vi.v IS NOT NULL THEN {_dot('vu.v', lambda d: f'vi.v[{d}]')} + vi.b END AS score,
+       CASE WHEN vu.v IS NULL THEN 'no_user' WHEN vi.v IS NULL THEN 'no_item' END AS reason
+FROM req r LEFT JOIN vu ON vu.user_id = r.user_id LEFT JOIN vi ON vi.movie_id = r.movie_id"""
+
+_SCORED_ALL = _with(VALID_MODEL_CTES) + f""",
+rated AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL),
+sc AS (
+  SELECT vu.user_id, vi.movie_id, {_dot('vu.v', lambda d: f'vi.v[{d}]')} + vi.b AS s,
+         r.user_id IS NOT NULL AS pos
+  FROM vu CROSS JOIN vi
+  LEFT JOIN rated r ON r.user_id = vu.user_id AND r.movie_id = vi.movie_id)"""
+
+EVALUATE_SAVED_MODEL_SQL = _SCORED_ALL + """,
+cnt AS (SELECT user_id, count(*) FILTER (WHERE pos) AS n_pos, count(*) FILTER (WHERE NOT pos) AS n_neg
+        FROM sc GROUP BY user_id),
+w AS (SELECT p.user_id, sum(CASE WHEN p.s > q.s THEN 1.0 WHEN p.s = q.s THEN 0.5 ELSE 0.0 END) AS w
+      FROM sc p JOIN sc q ON p.user_id = q.user_id AND p.pos AND NOT q.pos GROUP BY p.user_id)
+SELECT c.user_id, c.n_pos, c.n_neg, w.w / (c.n_pos * c.n_neg) AS auc
+FROM cnt c JOIN w ON w.user_id = c.user_id WHERE c.n_pos > 0 AND c.n_neg > 0"""
+
+RECOMMEND_TOP_ITEMS_SQL = _SCORED_ALL + """
+SELECT user_id, rk AS rank, movie_id, s AS score FROM (
+  SELECT user_id, movie_id, s, row_number() OVER (PARTITION BY user_id ORDER BY s DESC, movie_id) AS rk
+  FROM sc WHERE NOT pos AND user_id IN (SELECT user_id FROM rated)) WHERE rk <= 10"""
+
+# Exact values the approximate jobs estimate (used by tolerance tests, not as equality checks).
+EXACT_ITEM_SUPPORT_SQL = """
+SELECT movie_id, count(DISTINCT user_id) AS n_users FROM ratings
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY movie_id"""
+EXACT_DATASET_STATS_SQL = """
+SELECT count(DISTINCT (user_id, movie_id)) AS n_pairs, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT movie_id) AS n_movies
+FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"""
+EXACT_MOVIE_ROWS_SQL = """
+SELECT movie_id, count(*) AS n_rows FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id"""
+EXACT_USER_DEGREES_SQL = """
+SELECT user_id, count(DISTINCT movie_id) AS degree FROM ratings
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY user_id"""

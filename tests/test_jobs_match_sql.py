@@ -56,6 +56,14 @@ CASES = {
                                       jobs_sql.PREPARE_PURCHASE_INTERACTIONS_SQL),
     "prepare_activity_interactions": (jobs.prepare_activity_interactions,
                                       jobs_sql.PREPARE_ACTIVITY_INTERACTIONS_SQL),
+    "upsert_latest_ratings": (jobs.upsert_latest_ratings, jobs_sql.UPSERT_LATEST_RATINGS_SQL),
+    "load_ratings_checked": (jobs.load_ratings_checked, jobs_sql.LOAD_RATINGS_CHECKED_SQL),
+    "ratings_profile": (jobs.ratings_profile, jobs_sql.RATINGS_PROFILE_SQL),
+    "orphan_ratings_report": (jobs.orphan_ratings_report, jobs_sql.ORPHAN_RATINGS_REPORT_SQL),
+    "load_model_checked": (jobs.load_model_checked, jobs_sql.LOAD_MODEL_CHECKED_SQL),
+    "score_requests_with_model": (jobs.score_requests_with_model, jobs_sql.SCORE_REQUESTS_WITH_MODEL_SQL),
+    "evaluate_saved_model": (jobs.evaluate_saved_model, jobs_sql.EVALUATE_SAVED_MODEL_SQL),
+    "recommend_top_items": (jobs.recommend_top_items, jobs_sql.RECOMMEND_TOP_ITEMS_SQL),
 }
 
 
