@@ -75,10 +75,19 @@ class LatestTable:
     def _pointer(self) -> str:
         return f"{self.root}/_current"
 
-    def version(self) -> int | None:
+    def _pointer_fields(self) -> list[str] | None:
         if not fs.exists(self.spark, self._pointer()):
             return None
-        return int(fs.read_text(self.spark, self._pointer()).strip())
+        return fs.read_text(self.spark, self._pointer()).strip().split(",")
+
+    def version(self) -> int | None:
+        fields = self._pointer_fields()
+        return None if fields is None else int(fields[0])
+
+    def last_batch(self) -> int | None:
+        """Id of the last stream micro-batch merged, if any."""
+        fields = self._pointer_fields()
+        return None if fields is None or len(fields) < 2 or fields[1] == "" else int(fields[1])
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version:08d}"
@@ -89,11 +98,12 @@ class LatestTable:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
         return self.spark.read.schema(LATEST_SCHEMA).parquet(self._path(v))
 
-    def _commit(self, df: DataFrame, keep: int = 2) -> int:
+    def _commit(self, df: DataFrame, batch_id: int | None = None, keep: int = 2) -> int:
         v = (self.version() or 0) + 1
         path = self._path(v)
         df.write.mode("errorifexists").parquet(path)
-        fs.write_text(self.spark, self._pointer(), str(v))
+        last = batch_id if batch_id is not None else self.last_batch()
+        fs.write_text(self.spark, self._pointer(), f"{v},{'' if last is None else last}")
         self._made.append(path)
         while len(self._made) > keep:
             fs.delete_own(self.spark, self._made.pop(0))
@@ -103,9 +113,9 @@ class LatestTable:
         """Create the first version from raw rating events."""
         return self._commit(latest_with_time(ratings))
 
-    def merge(self, events: DataFrame) -> dict:
+    def merge(self, events: DataFrame, batch_id: int | None = None) -> dict:
         """Merge raw rating events into a new version; returns the merge counts."""
         current = self.read()
         counts = merge_counts(current, events)
-        counts["version"] = self._commit(merge_latest(current, events))
+        counts["version"] = self._commit(merge_latest(current, events), batch_id)
         return counts
