@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankfold.functions.random import random_vector
 from rankfold.functions.vectors import dot, dot_sql, vec_sub
-from rankfold.session import broadcast_if_bounded
+from rankfold.session import BROADCAST_LIMIT_BYTES, broadcast_if_bounded
 
 
 def with_random_vector(df: DataFrame, key: str, k: int = 25, name: str = "v", low: float = 0.0,
@@ -53,9 +53,14 @@ def attach_factors(triples: DataFrame, user_factors: DataFrame, item_factors: Da
                    k: int | None = None, max_rows: int | None = None) -> DataFrame:
     """Add uv, (iv, ib) and (jv, jb) to every triple; duplicates keep their own rows.
 
-    The triples (a batch or the evaluation bag, whose size is known) are broadcast when that size
-    is a proven small bound, so the factor tables are scanned without a shuffle.
+    When the number of triples has a proven small bound (a batch or the evaluation bag), the
+    factor rows they need are first gathered: each factor table is scanned once, semi-joined with
+    the broadcast ids of the triples, and the gathered rows (at most three per triple) are
+    broadcast back to the triples. No factor table is shuffled. Without a bound, plain joins are
+    left to adaptive execution.
     """
+    if max_rows is not None and max_rows * _row_bytes(k, 3) <= BROADCAST_LIMIT_BYTES:
+        return _attach_gathered(triples, user_factors, item_factors, max_rows)
     def side(df, vectors):
         return df if max_rows is None else broadcast_if_bounded(df, max_rows, _row_bytes(k, vectors))
 
@@ -69,6 +74,20 @@ def attach_factors(triples: DataFrame, user_factors: DataFrame, item_factors: Da
     return t.select(*lead, "n", "u", "i", "j", "uv", "iv", "ib", "jv", "jb")
 
 
+def _attach_gathered(triples: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
+                     max_rows: int) -> DataFrame:
+    user_ids = F.broadcast(triples.select(F.col("u").alias("id")).distinct())
+    item_ids = F.broadcast(triples.select(F.explode(F.array("i", "j")).alias("id")).distinct())
+    users = F.broadcast(user_factors.join(user_ids, on="id", how="left_semi")
+                        .select(F.col("id").alias("u"), F.col("v").alias("uv")))
+    items = F.broadcast(item_factors.join(item_ids, on="id", how="left_semi"))
+    pos = items.select(F.col("id").alias("i"), F.col("v").alias("iv"), F.col("b").alias("ib"))
+    neg = items.select(F.col("id").alias("j"), F.col("v").alias("jv"), F.col("b").alias("jb"))
+    t = triples.join(users, on="u").join(pos, on="i").join(neg, on="j")
+    lead = ["step"] if "step" in triples.columns else []
+    return t.select(*lead, "n", "u", "i", "j", "uv", "iv", "ib", "jv", "jb")
+
+
 def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                 k: int | None = None) -> DataFrame:
     """score = p_u . q_i + b_i for each (u, i); pairs without both factor rows are dropped."""

@@ -112,12 +112,15 @@ def round_size(batch_size: int, acceptance: float) -> int:
 
 def sample_batches(interactions: DataFrame, n_interactions: int, n_items: int, steps,
                    batch_size: int, seed: int, acceptance: float,
-                   path: str | None = None) -> DataFrame:
+                   path: str | None = None, seen: DataFrame | None = None) -> DataFrame:
     """Batches of ``batch_size`` valid triples for every step: (step, n, u, i, j) with n = 1..B.
 
-    Returns a written table. Fails with :class:`SamplingError` when the input is empty or has no
-    valid negative, instead of drawing forever.
+    Positives are drawn from ``interactions``; negatives are rejected against ``seen`` (pairs
+    (u, i)), which defaults to the interactions themselves. Returns a written table. Fails with
+    :class:`SamplingError` when the input is empty or has no valid negative, instead of drawing
+    forever.
     """
+    seen = interactions if seen is None else seen
     steps = list(steps)
     if not steps:
         raise ValueError("no steps to sample")
@@ -133,7 +136,7 @@ def sample_batches(interactions: DataFrame, n_interactions: int, n_items: int, s
     for rnd in range(_MAX_ROUNDS):
         bound = len(pending) * per_step
         grid = draw_grid(spark, pending, start, per_step, n_interactions, n_items, seed)
-        accepted = reject_seen(resolve_positives(grid, interactions, bound), interactions, bound)
+        accepted = reject_seen(resolve_positives(grid, interactions, bound), seen, bound)
         accepted = materialize(accepted, f"{path}/round={rnd}")
         parts.append(accepted)
         # One row per pending step: control data for the refill decision.

@@ -462,3 +462,10 @@ def recommend_top_items(spark, folder):
     from rankfold.operators.serving import rated_pairs, recommend_top_items as top
     users, items = _model(spark, folder)
     return top(users, items, rated_pairs(_ratings(spark, folder)), 10, CONFIG.k)
+
+
+def tune_hyperparameters(spark, folder, steps: int = 5):
+    """Compare (k, learning rate) candidates by held-out ranking accuracy on the ratings."""
+    from rankfold.plans.tune import tune
+    base = CONFIG.with_(steps=steps, seed=SEED)
+    return tune(_ratings(spark, folder), base, ks=(8, 25), learning_rates=(0.05, 0.5))
