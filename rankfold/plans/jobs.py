@@ -437,17 +437,23 @@ def _model(spark, folder):
 
 
 def load_model_checked(spark, folder):
-    """Every saved-model row with its status (duplicate, null_vector, bad_length, nan, null_bias, ok)."""
-    from rankfold.operators.serving import model_row_status
-    return model_row_status(read_table(spark, folder, "user_vectors"),
-                            read_table(spark, folder, "item_vectors"), CONFIG.k)
+    """Every saved-model row with its status (duplicate, null_vector, bad_length, nan, null_bias, ok).
+
+    Usable rows are also written as model tables and the others to a quarantine table.
+    """
+    from rankfold.operators.serving import model_row_status, write_model_checked
+    uv, iv = read_table(spark, folder, "user_vectors"), read_table(spark, folder, "item_vectors")
+    write_model_checked(uv, iv, new_run_dir(spark, "model_checked"), CONFIG.k)
+    return model_row_status(uv, iv, CONFIG.k)
 
 
 def score_requests_with_model(spark, folder):
     """Each distinct request scored with the saved model, or the reason it cannot be."""
-    from rankfold.operators.serving import score_requests
+    from rankfold.operators.serving import score_requests, write_scores
     users, items = _model(spark, folder)
-    return score_requests(read_table(spark, folder, "score_requests"), users, items, CONFIG.k)
+    out = new_run_dir(spark, "scored_requests")
+    write_scores(score_requests(read_table(spark, folder, "score_requests"), users, items, CONFIG.k), out)
+    return spark.read.parquet(out)
 
 
 def evaluate_saved_model(spark, folder):
