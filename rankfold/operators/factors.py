@@ -59,7 +59,7 @@ def attach_factors(triples: DataFrame, user_factors: DataFrame, item_factors: Da
     broadcast back to the triples. No factor table is shuffled. Without a bound, plain joins are
     left to adaptive execution.
     """
-    if max_rows is not None and max_rows * _row_bytes(k, 3) <= BROADCAST_LIMIT_BYTES:
+    if max_rows is not None and 2 * max_rows * _row_bytes(k, 1) <= BROADCAST_LIMIT_BYTES:
         return _attach_gathered(triples, user_factors, item_factors, max_rows)
     def side(df, vectors):
         return df if max_rows is None else broadcast_if_bounded(df, max_rows, _row_bytes(k, vectors))
@@ -76,8 +76,9 @@ def attach_factors(triples: DataFrame, user_factors: DataFrame, item_factors: Da
 
 def _attach_gathered(triples: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                      max_rows: int) -> DataFrame:
-    user_ids = F.broadcast(triples.select(F.col("u").alias("id")).distinct())
-    item_ids = F.broadcast(triples.select(F.explode(F.array("i", "j")).alias("id")).distinct())
+    # Repeated ids are harmless in a semi join, so the id lists are broadcast as they are.
+    user_ids = F.broadcast(triples.select(F.col("u").alias("id")))
+    item_ids = F.broadcast(triples.select(F.explode(F.array("i", "j")).alias("id")))
     users = F.broadcast(user_factors.join(user_ids, on="id", how="left_semi")
                         .select(F.col("id").alias("u"), F.col("v").alias("uv")))
     items = F.broadcast(item_factors.join(item_ids, on="id", how="left_semi"))

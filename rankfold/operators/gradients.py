@@ -193,17 +193,19 @@ def step_updates(batch: DataFrame, factors: DataFrame, cfg: RankConfig,
     """Mean updates of one batch as (entity, id, dv, db), all read from the factors before the step.
 
     Each triple yields three rows (its user, its positive and its negative movie) and a single
-    aggregation averages them per entity, so a movie's two roles are pooled.
+    aggregation averages them per entity, so a movie's two roles are pooled. Per-triple vector
+    math uses compact higher-order array functions: a batch is small, and a plan that stays small
+    is planned quickly at every step. Both forms give identical doubles.
     """
     k = cfg.k
     users, items = split_factors(factors)
     joined = attach_factors(batch, users, items, k, max_rows)
-    x, z = weight_columns(k)
+    x, z = weight_columns(None)
     weighted = joined.withColumn("x", x).withColumn("z", z)
     per_triple = weighted.select(
         "u", "i", "j",
-        user_update(cfg, k).alias("du"),
-        pos_update(cfg, k).alias("di"), neg_update(cfg, k).alias("dj"),
+        user_update(cfg, None).alias("du"),
+        pos_update(cfg, None).alias("di"), neg_update(cfg, None).alias("dj"),
         pos_bias_update(cfg).alias("dbi"), neg_bias_update(cfg).alias("dbj"),
     )
     rows = F.array(
@@ -242,11 +244,13 @@ def train_step(batch: DataFrame, factors: DataFrame, cfg: RankConfig,
 
 def evaluation_loss(bag: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                     cfg: RankConfig, max_rows: int | None = None) -> DataFrame:
-    """One row (ranking_loss, penalty, loss) = (sum z, sum r, sum z + 0.5 sum r) over the bag."""
-    k = cfg.k
-    joined = attach_factors(bag, user_factors, item_factors, k, max_rows)
-    x, z = weight_columns(k)
-    scored = joined.withColumn("x", x).select(z.alias("z"), penalty(cfg, k).alias("r"))
+    """One row (ranking_loss, penalty, loss) = (sum z, sum r, sum z + 0.5 sum r) over the bag.
+
+    The bag is evaluated with compact higher-order array expressions (see :func:`step_updates`).
+    """
+    joined = attach_factors(bag, user_factors, item_factors, cfg.k, max_rows)
+    x, z = weight_columns(None)
+    scored = joined.withColumn("x", x).select(z.alias("z"), penalty(cfg, None).alias("r"))
     agg = scored.agg(F.sum("z").alias("ranking_loss"), F.sum("r").alias("penalty"))
     return agg.select(F.coalesce("ranking_loss", F.lit(0.0)).alias("ranking_loss"),
                       F.coalesce("penalty", F.lit(0.0)).alias("penalty"),

@@ -71,6 +71,7 @@ def _snapshot_path(run_dir: str, step: int) -> str:
 
 
 def _write_factors(factors: DataFrame, path: str) -> DataFrame:
+    # Partitioned by entity: reading user or item factors lists only that folder.
     factors.write.mode("errorifexists").partitionBy("entity").parquet(path)
     return read_factors(factors.sparkSession, path)
 
