@@ -53,35 +53,33 @@ def attach_factors(triples: DataFrame, user_factors: DataFrame, item_factors: Da
                    k: int | None = None, max_rows: int | None = None) -> DataFrame:
     """Add uv, (iv, ib) and (jv, jb) to every triple; duplicates keep their own rows.
 
-    When the number of triples has a proven small bound (a batch or the evaluation bag), the
-    factor rows they need are first gathered: each factor table is scanned once, semi-joined with
-    the broadcast ids of the triples, and the gathered rows (at most three per triple) are
-    broadcast back to the triples. No factor table is shuffled. Without a bound, plain joins are
-    left to adaptive execution.
+    When the number of triples has a known bound (a batch or the evaluation bag), the factor rows
+    they need are gathered first: each factor table is scanned once and semi-joined with the
+    broadcast id lists of the triples (8 bytes per id), so no factor table is ever shuffled. The
+    gathered rows (at most one user and two movies per triple) are broadcast back when their
+    bounded size allows, otherwise joined to the triples by a shuffle of triple-sized tables.
+    Without a bound, plain joins are left to adaptive execution.
     """
-    if max_rows is not None and 2 * max_rows * _row_bytes(k, 1) <= BROADCAST_LIMIT_BYTES:
-        return _attach_gathered(triples, user_factors, item_factors, max_rows)
-    def side(df, vectors):
-        return df if max_rows is None else broadcast_if_bounded(df, max_rows, _row_bytes(k, vectors))
-
+    if max_rows is not None and 2 * max_rows * 16 <= BROADCAST_LIMIT_BYTES:
+        return _attach_gathered(triples, user_factors, item_factors, k, max_rows)
     users = user_factors.select(F.col("id").alias("u"), F.col("v").alias("uv"))
     pos = item_factors.select(F.col("id").alias("i"), F.col("v").alias("iv"), F.col("b").alias("ib"))
     neg = item_factors.select(F.col("id").alias("j"), F.col("v").alias("jv"), F.col("b").alias("jb"))
-    t = users.join(side(triples, 0), on="u")
-    t = pos.join(side(t, 1), on="i")
-    t = neg.join(side(t, 2), on="j")
+    t = triples.join(users, on="u").join(pos, on="i").join(neg, on="j")
     lead = ["step"] if "step" in triples.columns else []
     return t.select(*lead, "n", "u", "i", "j", "uv", "iv", "ib", "jv", "jb")
 
 
 def _attach_gathered(triples: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                     max_rows: int) -> DataFrame:
+                     k: int | None, max_rows: int) -> DataFrame:
     # Repeated ids are harmless in a semi join, so the id lists are broadcast as they are.
     user_ids = F.broadcast(triples.select(F.col("u").alias("id")))
     item_ids = F.broadcast(triples.select(F.explode(F.array("i", "j")).alias("id")))
-    users = F.broadcast(user_factors.join(user_ids, on="id", how="left_semi")
-                        .select(F.col("id").alias("u"), F.col("v").alias("uv")))
-    items = F.broadcast(item_factors.join(item_ids, on="id", how="left_semi"))
+    users = (user_factors.join(user_ids, on="id", how="left_semi")
+             .select(F.col("id").alias("u"), F.col("v").alias("uv")))
+    items = item_factors.join(item_ids, on="id", how="left_semi")
+    users = broadcast_if_bounded(users, max_rows, _row_bytes(k, 1))
+    items = broadcast_if_bounded(items, 2 * max_rows, _row_bytes(k, 1))
     pos = items.select(F.col("id").alias("i"), F.col("v").alias("iv"), F.col("b").alias("ib"))
     neg = items.select(F.col("id").alias("j"), F.col("v").alias("jv"), F.col("b").alias("jb"))
     t = triples.join(users, on="u").join(pos, on="i").join(neg, on="j")
