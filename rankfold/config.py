@@ -26,6 +26,12 @@ class RankConfig:
     seed: int = 42
     # Steps whose batches are drawn together in one distributed sampling job.
     sample_chunk: int = 200
+    # Steps between full factor snapshots; in between a step writes only the rows it changed.
+    # None picks 1 for factor tables up to ``small_factor_bytes`` (rewriting them is cheaper than
+    # extra jobs) and ``large_compact_every`` above.
+    compact_every: int | None = None
+    large_compact_every: int = 100
+    small_factor_bytes: int = 256 * 1024 * 1024
     # Evaluation bag size is ceil(floor(eval_scale * sqrt(U)) / B) * B.
     eval_scale: float = 100.0
 
@@ -41,3 +47,12 @@ class RankConfig:
             raise ValueError("steps must not be negative")
         if self.sample_chunk < 1:
             raise ValueError("sample_chunk must be at least 1")
+        if self.compact_every is not None and self.compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
+
+    def compaction_interval(self, n_entities: int) -> int:
+        """Steps between full snapshots for a factor table of ``n_entities`` rows."""
+        if self.compact_every is not None:
+            return self.compact_every
+        size = n_entities * (8 * self.k + 48)
+        return 1 if size <= self.small_factor_bytes else self.large_compact_every

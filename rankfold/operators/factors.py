@@ -50,7 +50,8 @@ def _row_bytes(k: int | None, vectors: int) -> int:
 
 
 def attach_factors(triples: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                   k: int | None = None, max_rows: int | None = None) -> DataFrame:
+                   k: int | None = None, max_rows: int | None = None,
+                   factor_rows: int | None = None) -> DataFrame:
     """Add uv, (iv, ib) and (jv, jb) to every triple; duplicates keep their own rows.
 
     When the number of triples has a known bound (a batch or the evaluation bag), the factor rows
@@ -58,8 +59,13 @@ def attach_factors(triples: DataFrame, user_factors: DataFrame, item_factors: Da
     broadcast id lists of the triples (8 bytes per id), so no factor table is ever shuffled. The
     gathered rows (at most one user and two movies per triple) are broadcast back when their
     bounded size allows, otherwise joined to the triples by a shuffle of triple-sized tables.
-    Without a bound, plain joins are left to adaptive execution.
+    Without a bound, plain joins are left to adaptive execution. ``factor_rows`` bounds the factor
+    tables themselves (already gathered for these triples); they are then broadcast directly.
     """
+    if factor_rows is not None:
+        users = broadcast_if_bounded(user_factors, factor_rows, _row_bytes(k, 1))
+        items = broadcast_if_bounded(item_factors, factor_rows, _row_bytes(k, 1))
+        return _join_factors(triples, users, items)
     if max_rows is not None and 2 * max_rows * 16 <= BROADCAST_LIMIT_BYTES:
         return _attach_gathered(triples, user_factors, item_factors, k, max_rows)
     users = user_factors.select(F.col("id").alias("u"), F.col("v").alias("uv"))
@@ -78,8 +84,15 @@ def _attach_gathered(triples: DataFrame, user_factors: DataFrame, item_factors:
     users = (user_factors.join(user_ids, on="id", how="left_semi")
              .select(F.col("id").alias("u"), F.col("v").alias("uv")))
     items = item_factors.join(item_ids, on="id", how="left_semi")
-    users = broadcast_if_bounded(users, max_rows, _row_bytes(k, 1))
+    users = broadcast_if_bounded(users.select(F.col("u").alias("id"), F.col("uv").alias("v")),
+                                 max_rows, _row_bytes(k, 1))
     items = broadcast_if_bounded(items, 2 * max_rows, _row_bytes(k, 1))
+    return _join_factors(triples, users, items)
+
+
+def _join_factors(triples: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    users = user_factors.select(F.col("id").alias("u"), F.col("v").alias("uv"))
+    items = item_factors
     pos = items.select(F.col("id").alias("i"), F.col("v").alias("iv"), F.col("b").alias("ib"))
     neg = items.select(F.col("id").alias("j"), F.col("v").alias("jv"), F.col("b").alias("jb"))
     t = triples.join(users, on="u").join(pos, on="i").join(neg, on="j")
@@ -87,6 +100,23 @@ def _attach_gathered(triples: DataFrame, user_factors: DataFrame, item_factors:
     return t.select(*lead, "n", "u", "i", "j", "uv", "iv", "ib", "jv", "jb")
 
 
+def attach_combined(triples: DataFrame, factors: DataFrame, k: int | None, factor_rows: int) -> DataFrame:
+    """As :func:`attach_factors`, from one small (entity, id, v, b) table holding every row the
+    triples read. The table is broadcast once (its size bound is ``factor_rows``) and looked up
+    three times by (entity, id)."""
+    g = broadcast_if_bounded(factors.select("entity", "id", "v", "b"), factor_rows, _row_bytes(k, 1))
+    gu = g.select(F.col("entity").alias("_ue"), F.col("id").alias("u"), F.col("v").alias("uv"))
+    gi = g.select(F.col("entity").alias("_ie"), F.col("id").alias("i"), F.col("v").alias("iv"),
+                  F.col("b").alias("ib"))
+    gj = g.select(F.col("entity").alias("_je"), F.col("id").alias("j"), F.col("v").alias("jv"),
+                  F.col("b").alias("jb"))
+    t = (triples.withColumn("_ue", F.lit("user")).withColumn("_ie", F.lit("item"))
+                .withColumn("_je", F.lit("item"))
+                .join(gu, on=["_ue", "u"]).join(gi, on=["_ie", "i"]).join(gj, on=["_je", "j"]))
+    lead = ["step"] if "step" in triples.columns else []
+    return t.select(*lead, "n", "u", "i", "j", "uv", "iv", "ib", "jv", "jb")
+
+
 def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                 k: int | None = None) -> DataFrame:
     """score = p_u . q_i + b_i for each (u, i); pairs without both factor rows are dropped."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rankfold.config import RankConfig
 from rankfold.functions.vectors import array_sql, num, q, sq_norm, sq_norm_sql, vec_add
-from rankfold.operators.factors import attach_factors, margin, split_factors
+from rankfold.operators.factors import attach_combined, attach_factors, margin, split_factors
 from rankfold.session import broadcast_if_bounded
 
 
@@ -189,7 +189,7 @@ def apply_item_updates(item_factors: DataFrame, updates: DataFrame, k: int | Non
 
 
 def step_updates(batch: DataFrame, factors: DataFrame, cfg: RankConfig,
-                 max_rows: int | None = None) -> DataFrame:
+                 max_rows: int | None = None, factor_rows: int | None = None) -> DataFrame:
     """Mean updates of one batch as (entity, id, dv, db), all read from the factors before the step.
 
     Each triple yields three rows (its user, its positive and its negative movie) and a single
@@ -198,8 +198,11 @@ def step_updates(batch: DataFrame, factors: DataFrame, cfg: RankConfig,
     is planned quickly at every step. Both forms give identical doubles.
     """
     k = cfg.k
-    users, items = split_factors(factors)
-    joined = attach_factors(batch, users, items, k, max_rows)
+    if factor_rows is not None:
+        joined = attach_combined(batch, factors, k, factor_rows)
+    else:
+        users, items = split_factors(factors)
+        joined = attach_factors(batch, users, items, k, max_rows)
     x, z = weight_columns(None)
     weighted = joined.withColumn("x", x).withColumn("z", z)
     per_triple = weighted.select(
@@ -242,13 +245,17 @@ def train_step(batch: DataFrame, factors: DataFrame, cfg: RankConfig,
     return apply_updates(factors, updates, cfg.k, bound)
 
 
-def evaluation_loss(bag: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                    cfg: RankConfig, max_rows: int | None = None) -> DataFrame:
+def evaluation_loss(bag: DataFrame, user_factors: DataFrame | None, item_factors: DataFrame | None,
+                    cfg: RankConfig, max_rows: int | None = None,
+                    factor_rows: int | None = None, combined: DataFrame | None = None) -> DataFrame:
     """One row (ranking_loss, penalty, loss) = (sum z, sum r, sum z + 0.5 sum r) over the bag.
 
     The bag is evaluated with compact higher-order array expressions (see :func:`step_updates`).
     """
-    joined = attach_factors(bag, user_factors, item_factors, cfg.k, max_rows)
+    if combined is not None:
+        joined = attach_combined(bag, combined, cfg.k, factor_rows)
+    else:
+        joined = attach_factors(bag, user_factors, item_factors, cfg.k, max_rows)
     x, z = weight_columns(None)
     scored = joined.withColumn("x", x).select(z.alias("z"), penalty(cfg, None).alias("r"))
     agg = scored.agg(F.sum("z").alias("ranking_loss"), F.sum("r").alias("penalty"))

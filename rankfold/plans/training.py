@@ -17,6 +17,7 @@ import json
 import time
 from dataclasses import asdict, dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +26,12 @@ from rankfold.config import RankConfig
 from rankfold.operators.factors import (
     combine_factors, init_item_factors, init_user_factors, split_factors,
 )
-from rankfold.operators.gradients import evaluation_loss, train_step
+from rankfold.functions.vectors import vec_add
+from rankfold.operators.gradients import evaluation_loss, step_updates
 from rankfold.operators.prepare import eval_size, negative_acceptance
 from rankfold.operators.sampling import SamplingError, evaluation_sample, sample_batches
 from rankfold.plans.prepare import Prepared
-from rankfold.session import materialize, new_run_dir
+from rankfold.session import broadcast_if_bounded, materialize, new_run_dir
 from rankfold.sources import fs
 
 LOSS_SCHEMA = T.StructType([
@@ -66,8 +68,8 @@ def loss_history(spark: SparkSession, losses: list) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in losses], LOSS_SCHEMA)
 
 
-def _snapshot_path(run_dir: str, step: int) -> str:
-    return f"{run_dir}/factors/step={step:08d}"
+def _snapshot_path(run_dir: str, step: int, kind: str = "base") -> str:
+    return f"{run_dir}/factors/{kind}-step={step:08d}"
 
 
 def _write_factors(factors: DataFrame, path: str) -> DataFrame:
@@ -80,14 +82,68 @@ def read_factors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACTOR_SCHEMA).parquet(path).select("entity", "id", "v", "b")
 
 
-def _loss_row(bag: DataFrame, factors: DataFrame, cfg: RankConfig, bag_size: int, step: int):
-    users, items = split_factors(factors)
-    r = evaluation_loss(bag, users, items, cfg, bag_size).first()
+def triple_ids(triples: DataFrame) -> DataFrame:
+    """(entity, id) of every factor row a set of triples reads (with repeats)."""
+    rows = F.array(F.struct(F.lit("user").alias("entity"), F.col("u").alias("id")),
+                   F.struct(F.lit("item").alias("entity"), F.col("i").alias("id")),
+                   F.struct(F.lit("item").alias("entity"), F.col("j").alias("id")))
+    return triples.select(F.inline(rows))
+
+
+@dataclass
+class FactorState:
+    """Factors after some step: a full base snapshot plus the rows changed since it was written.
+
+    The current value of an entity is its delta row when it has one, else its base row. A step
+    only writes the delta (bounded by the batches since the base); every ``compact_every`` steps
+    the delta is folded into a new base.
+    """
+
+    base: str
+    delta: str | None
+    delta_rows: int = 0
+
+    def paths(self) -> dict:
+        return {"base": self.base, "delta": self.delta, "delta_rows": self.delta_rows}
+
+
+def _gather(spark: SparkSession, state: FactorState, ids: DataFrame, max_ids: int) -> DataFrame:
+    """Current factor rows of the given ids: one scan of the base, filtered by a broadcast id list."""
+    keys = broadcast_if_bounded(ids, max_ids, 24)
+    base = read_factors(spark, state.base).join(keys, on=["entity", "id"], how="left_semi")
+    if state.delta is None:
+        return base
+    delta = (read_factors(spark, state.delta).join(keys, on=["entity", "id"], how="left_semi")
+             .select("entity", "id", F.col("v").alias("_dv"), F.col("b").alias("_db"),
+                     F.lit(True).alias("_in")))
+    j = base.join(broadcast_if_bounded(delta, max_ids, 400), on=["entity", "id"], how="left")
+    changed = F.col("_in").isNotNull()
+    return j.select("entity", "id", F.when(changed, F.col("_dv")).otherwise(F.col("v")).alias("v"),
+                    F.when(changed, F.col("_db")).otherwise(F.col("b")).alias("b"))
+
+
+def current_factors(spark: SparkSession, state: FactorState) -> DataFrame:
+    """All factor rows as of the state (base with the delta rows replacing theirs)."""
+    base = read_factors(spark, state.base)
+    if state.delta is None:
+        return base
+    delta = read_factors(spark, state.delta).select(
+        "entity", "id", F.col("v").alias("_dv"), F.col("b").alias("_db"), F.lit(True).alias("_in"))
+    bound = max(state.delta_rows, 1)
+    j = base.join(broadcast_if_bounded(delta, bound, 400), on=["entity", "id"], how="left")
+    changed = F.col("_in").isNotNull()
+    return j.select("entity", "id", F.when(changed, F.col("_dv")).otherwise(F.col("v")).alias("v"),
+                    F.when(changed, F.col("_db")).otherwise(F.col("b")).alias("b"))
+
+
+def _loss_of(bag: DataFrame, gathered: DataFrame, cfg: RankConfig, bag_size: int, step: int,
+             gathered_rows: int):
+    r = evaluation_loss(bag, None, None, cfg, bag_size, gathered_rows, combined=gathered).first()
     return [step, r["ranking_loss"], r["penalty"], r["loss"]]
 
 
-def _save_progress(spark, run_dir, step, snapshot, losses, cfg, extra):
-    doc = {"step": step, "snapshot": snapshot, "losses": losses, "config": asdict(cfg)}
+def _save_progress(spark, run_dir, step, state: FactorState, losses, cfg, extra):
+    doc = {"step": step, "state": state.paths(), "losses": losses, "config": asdict(cfg)}
     doc.update(extra)
     fs.write_text(spark, f"{run_dir}/progress.json", json.dumps(doc))
 
@@ -99,13 +155,38 @@ def read_progress(spark: SparkSession, run_dir: str) -> dict | None:
     return json.loads(fs.read_text(spark, path))
 
 
+class _Batches:
+    """Batches of consecutive steps, drawn ``chunk`` steps at a time when first needed."""
+
+    def __init__(self, prepared: Prepared, cfg: RankConfig, acceptance: float, last: int,
+                 run_dir: str, timings: dict):
+        self.p, self.cfg, self.acc, self.last = prepared, cfg, acceptance, last
+        self.run_dir, self.timings = run_dir, timings
+        self.lo, self.hi, self.df = 0, -1, None
+
+    def get(self, step: int) -> DataFrame:
+        if not (self.lo <= step <= self.hi):
+            t0 = time.time()
+            self.lo, self.hi = step, min(self.last, step + self.cfg.sample_chunk - 1)
+            self.df = sample_batches(self.p.interactions, self.p.n_interactions, self.p.n_items,
+                                     list(range(self.lo, self.hi + 1)), self.cfg.batch_size,
+                                     self.cfg.seed, self.acc,
+                                     f"{self.run_dir}/batches/from={step:08d}-{time.time_ns()}")
+            self.timings["sample_seconds"] += time.time() - t0
+        return self.df.where(F.col("step") == F.lit(step)).select("n", "u", "i", "j")
+
+
 def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame, bag: DataFrame,
           cfg: RankConfig, run_dir: str | None = None, stop_after: int | None = None,
           keep_snapshots: int = 2, _resume: dict | None = None) -> TrainResult:
     """Run ``cfg.steps`` steps from the given factors; one loss row per iteration 0..T.
 
-    ``stop_after`` ends the run after that step (an interruption stand-in); :func:`resume` continues
-    it. Old snapshots written by this call are removed, keeping ``keep_snapshots``.
+    After step t the rows that the evaluation bag and the batch of step t + 1 read are gathered
+    in one filtered scan of the base snapshot and written (a table bounded by bag + batch); the
+    loss of iteration t and the updates of step t + 1 both read that small table. A step writes
+    only the changed rows (the delta). ``stop_after`` ends the run after that step (an
+    interruption stand-in); :func:`resume` continues it exactly. Snapshots written by this call
+    are removed once newer ones exist, keeping ``keep_snapshots`` of each kind.
     """
     cfg.validate()
     spark = prepared.interactions.sparkSession
@@ -115,48 +196,99 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
     if cfg.steps > 0 and (acceptance is None or acceptance <= 0):
         raise SamplingError("no valid negative exists: every user has rated every movie")
     extra = {"bag": f"{run_dir}/bag", "bag_size": bag_size}
-    created: list[str] = []
+    made: dict[str, list[str]] = {"base": [], "delta": []}
+    cached: list[DataFrame] = []
     timings = {"step_seconds": [], "sample_seconds": 0.0}
+    last = cfg.steps if stop_after is None else min(cfg.steps, stop_after)
+    batches = _Batches(prepared, cfg, acceptance, cfg.steps, run_dir, timings)
+    bag_ids = materialize(triple_ids(bag).distinct(), f"{run_dir}/bag_ids-{time.time_ns()}")
+    id_bound = bag_size * 3 + cfg.batch_size * 3
+    compact_every = cfg.compaction_interval(prepared.n_users + prepared.n_items)
+
+    def own(kind: str, path: str) -> None:
+        made[kind].append(path)
+        while len(made[kind]) > keep_snapshots:
+            fs.delete_own(spark, made[kind].pop(0))
+
+    def gather_after(step: int, state: FactorState) -> DataFrame:
+        # Cached, not written: it is rebuilt exactly from written snapshots if a block is lost.
+        ids = bag_ids
+        if step < last:
+            ids = ids.unionByName(triple_ids(batches.get(step + 1)))
+        gathered = _gather(spark, state, ids, id_bound).persist(StorageLevel.MEMORY_AND_DISK)
+        gathered.count()
+        while cached:
+            cached.pop().unpersist()
+        cached.append(gathered)
+        return gathered
 
     if _resume is None:
         first = _snapshot_path(run_dir, 0)
-        factors = _write_factors(combine_factors(user_factors, item_factors), first)
-        created.append(first)
-        losses = [_loss_row(bag, factors, cfg, bag_size, 0)]
-        _save_progress(spark, run_dir, 0, first, losses, cfg, extra)
+        _write_factors(combine_factors(user_factors, item_factors), first)
+        own("base", first)
+        state = FactorState(first, None, 0)
+        gathered = gather_after(0, state)
+        losses = [_loss_of(bag, gathered, cfg, bag_size, 0, id_bound)]
+        _save_progress(spark, run_dir, 0, state, losses, cfg, extra)
         done = 0
     else:
-        factors = read_factors(spark, _resume["snapshot"])
+        state = FactorState(**_resume["state"])
         losses = [list(r) for r in _resume["losses"]]
         done = int(_resume["step"])
-
-    last = cfg.steps if stop_after is None else min(cfg.steps, stop_after)
-    step = done + 1
-    while step <= last:
-        chunk = list(range(step, min(last, step + cfg.sample_chunk - 1) + 1))
-        t0 = time.time()
-        batches = sample_batches(prepared.interactions, prepared.n_interactions, prepared.n_items,
-                                 chunk, cfg.batch_size, cfg.seed, acceptance,
-                                 f"{run_dir}/batches/from={chunk[0]:08d}-{time.time_ns()}")
-        timings["sample_seconds"] += time.time() - t0
-        for s in chunk:
-            t1 = time.time()
-            batch = batches.where(F.col("step") == F.lit(s)).select("n", "u", "i", "j")
-            snap = _snapshot_path(run_dir, s)
-            factors = _write_factors(train_step(batch, factors, cfg, cfg.batch_size), snap)
-            created.append(snap)
-            losses.append(_loss_row(bag, factors, cfg, bag_size, s))
-            _save_progress(spark, run_dir, s, snap, losses, cfg, extra)
-            while len(created) > keep_snapshots:
-                fs.delete_own(spark, created.pop(0))
-            timings["step_seconds"].append(time.time() - t1)
-        step = chunk[-1] + 1
-
-    users, items = split_factors(factors)
+        gathered = gather_after(done, state) if done < last else None
+
+    for s in range(done + 1, last + 1):
+        t1 = time.time()
+        batch = batches.get(s)
+        updates = step_updates(batch, gathered, cfg, cfg.batch_size, id_bound)
+        # One broadcast of the (at most 3B) updates serves both the update and the anti join.
+        upd = broadcast_if_bounded(updates, 3 * cfg.batch_size, 48 + 8 * cfg.k)
+        changed = _changed_rows(gathered, upd, cfg.k)
+        delta_rows = state.delta_rows + 3 * cfg.batch_size
+        if state.delta is not None:
+            old = read_factors(spark, state.delta).join(upd, on=["entity", "id"], how="left_anti")
+            changed = old.unionByName(changed)
+        if s % compact_every == 0 or s == cfg.steps:
+            path = _snapshot_path(run_dir, s)
+            merged = _fold(read_factors(spark, state.base), changed, delta_rows)
+            _write_factors(merged, path)
+            own("base", path)
+            state = FactorState(path, None, 0)
+        else:
+            path = _snapshot_path(run_dir, s, "delta")
+            _write_factors(changed, path)
+            own("delta", path)
+            state = FactorState(state.base, path, delta_rows)
+        gathered = gather_after(s, state)
+        losses.append(_loss_of(bag, gathered, cfg, bag_size, s, id_bound))
+        _save_progress(spark, run_dir, s, state, losses, cfg, extra)
+        timings["step_seconds"].append(time.time() - t1)
+
+    while cached:
+        cached.pop().unpersist()
+    users, items = split_factors(current_factors(spark, state))
     history = loss_history(spark, losses)
     return TrainResult(users, items, history, losses, run_dir, timings)
 
 
+def _changed_rows(gathered: DataFrame, updates: DataFrame, k: int) -> DataFrame:
+    """New values of the entities with an update: v + dv and b + db (a missing db adds nothing)."""
+    j = gathered.join(updates.withColumnRenamed("db", "_db"), on=["entity", "id"])
+    v = vec_add("v", "dv", k)
+    b = F.when(F.col("_db").isNull(), F.col("b")).otherwise(F.col("b") + F.col("_db"))
+    return j.select("entity", "id", v.alias("v"), b.alias("b"))
+
+
+def _fold(base: DataFrame, changed: DataFrame, bound: int) -> DataFrame:
+    """Base rows with the changed rows replacing theirs."""
+    delta = changed.select("entity", "id", F.col("v").alias("_dv"), F.col("b").alias("_db"),
+                           F.lit(True).alias("_in"))
+    j = base.join(broadcast_if_bounded(delta, max(bound, 1), 400), on=["entity", "id"], how="left")
+    hit = F.col("_in").isNotNull()
+    return j.select("entity", "id", F.when(hit, F.col("_dv")).otherwise(F.col("v")).alias("v"),
+                    F.when(hit, F.col("_db")).otherwise(F.col("b")).alias("b"))
+
+
 def start_run(prepared: Prepared, cfg: RankConfig, run_dir: str | None = None,
               user_factors: DataFrame | None = None, item_factors: DataFrame | None = None):
     """Starting factors (random unless given) and the fixed evaluation bag of a new run."""

@@ -127,3 +127,35 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, parts):
     got = sorted((r["k"], r["id"]) for r in idx.df.collect())
     order = sorted(["10", "9", "100", "1", "2", "20", "3", "", " 9"], key=lambda s: s.encode())
     assert got == sorted((k, i + 1) for i, k in enumerate(order)) and idx.count == 9
+
+
+def test_delta_steps_equal_full_snapshots(spark):
+    p = prepare_interactions(small(spark), 1)
+    full = RankConfig(k=4, batch_size=40, steps=5, seed=9, sample_chunk=3, compact_every=1)
+    delta = full.with_(compact_every=3)
+    uf, itf, bag, run_a = TR.start_run(p, full)
+    a = TR.train(p, uf, itf, bag, full, run_a)
+    uf, itf, bag, run_b = TR.start_run(p, delta)
+    TR.train(p, uf, itf, bag, delta, run_b, stop_after=2)
+    progress = TR.read_progress(spark, run_b)
+    assert progress["state"]["delta"] is not None
+    b = TR.resume(p, delta.with_(steps=5), run_b)
+    assert [r[0] for r in b.losses] == list(range(6))
+    for x, y in zip(a.losses, b.losses):
+        assert x == y
+    fa = {(r["id"]): (r["v"], r["b"]) for r in a.item_factors.collect()}
+    fb = {(r["id"]): (r["v"], r["b"]) for r in b.item_factors.collect()}
+    assert fa == fb
+
+
+def test_resume_inside_delta_steps(spark):
+    p = prepare_interactions(small(spark), 1)
+    cfg = RankConfig(k=4, batch_size=40, steps=5, seed=9, sample_chunk=2, compact_every=4)
+    uf, itf, bag, run_a = TR.start_run(p, cfg)
+    a = TR.train(p, uf, itf, bag, cfg, run_a)
+    uf, itf, bag, run_b = TR.start_run(p, cfg.with_(steps=3))
+    TR.train(p, uf, itf, bag, cfg, run_b, stop_after=3)
+    b = TR.resume(p, cfg, run_b)
+    assert a.losses == b.losses
+    ua = {r["id"]: r["v"] for r in a.user_factors.collect()}
+    assert ua == {r["id"]: r["v"] for r in b.user_factors.collect()}
