@@ -274,3 +274,21 @@ def ranking_accuracy(bag: DataFrame, user_factors: DataFrame, item_factors: Data
         F.count(F.lit(1)).alias("n_triples"), F.coalesce(F.sum("ok"), F.lit(0)).cast("bigint").alias("n_correct"))
     return agg.select("n_triples", "n_correct",
                       (F.col("n_correct") / F.col("n_triples")).alias("accuracy"))
+
+
+def popularity_accuracy(bag: DataFrame, interactions: DataFrame) -> DataFrame:
+    """One row (n_triples, n_correct, accuracy) for the popularity scorer on a bag of triples.
+
+    A movie's score is its number of users among the interactions; a triple is ordered correctly
+    when its positive movie has strictly more users than its negative one. This is the baseline a
+    trained model's :func:`ranking_accuracy` should beat. Movie counts are one row per movie, so
+    they join the bag without touching the interactions again.
+    """
+    pop = interactions.groupBy("i").agg(F.count(F.lit(1)).alias("_p"))
+    pi = pop.select(F.col("i"), F.col("_p").alias("_pi"))
+    pj = pop.select(F.col("i").alias("j"), F.col("_p").alias("_pj"))
+    t = bag.join(pi, on="i", how="left").join(pj, on="j", how="left")
+    ok = (F.coalesce(F.col("_pi"), F.lit(0)) > F.coalesce(F.col("_pj"), F.lit(0))).cast("long")
+    agg = t.select(ok.alias("ok")).agg(F.count(F.lit(1)).alias("n_triples"),
+                                       F.coalesce(F.sum("ok"), F.lit(0)).cast("bigint").alias("n_correct"))
+    return agg.select("n_triples", "n_correct", (F.col("n_correct") / F.col("n_triples")).alias("accuracy"))

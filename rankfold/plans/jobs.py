@@ -475,3 +475,9 @@ def tune_hyperparameters(spark, folder, steps: int = 5):
     from rankfold.plans.tune import tune
     base = CONFIG.with_(steps=steps, seed=SEED)
     return tune(_ratings(spark, folder), base, ks=(8, 25), learning_rates=(0.05, 0.5))
+
+
+def popularity_baseline_accuracy(spark, folder):
+    """Share of evaluation triples the popularity scorer (distinct users per movie) orders right."""
+    p = _prepared(spark, folder)
+    return G.popularity_accuracy(_bag(p), p.interactions)

@@ -374,3 +374,10 @@ SELECT movie_id, count(*) AS n_rows FROM ratings WHERE movie_id IS NOT NULL GROU
 EXACT_USER_DEGREES_SQL = """
 SELECT user_id, count(DISTINCT movie_id) AS degree FROM ratings
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY user_id"""
+
+POPULARITY_BASELINE_ACCURACY_SQL = _with(PREPARED_CTES, BAG_CTES) + """,
+pop AS (SELECT i, count(*) AS p FROM inter GROUP BY i)
+SELECT count(*) AS n_triples,
+       CAST(sum(CASE WHEN coalesce(pi.p, 0) > coalesce(pj.p, 0) THEN 1 ELSE 0 END) AS BIGINT) AS n_correct,
+       sum(CASE WHEN coalesce(pi.p, 0) > coalesce(pj.p, 0) THEN 1 ELSE 0 END)::DOUBLE / count(*) AS accuracy
+FROM bag b LEFT JOIN pop pi ON pi.i = b.i LEFT JOIN pop pj ON pj.i = b.j"""
