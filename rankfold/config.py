@@ -24,8 +24,10 @@ class RankConfig:
     neg_reg: float = 0.0003
     support_threshold: int = 1
     seed: int = 42
-    # Steps whose batches are drawn together in one distributed sampling job.
-    sample_chunk: int = 200
+    # Steps whose batches are drawn together in one distributed sampling job; None draws as many
+    # steps at once as fit in ``draws_per_job`` candidate draws (all steps of a typical run).
+    sample_chunk: int | None = None
+    draws_per_job: int = 20_000_000
     # Steps between full factor snapshots; in between a step writes only the rows it changed.
     # None picks 1 for factor tables up to ``small_factor_bytes`` (rewriting them is cheaper than
     # extra jobs) and ``large_compact_every`` above.
@@ -45,11 +47,17 @@ class RankConfig:
             raise ValueError("batch_size must be at least 1")
         if self.steps < 0:
             raise ValueError("steps must not be negative")
-        if self.sample_chunk < 1:
+        if self.sample_chunk is not None and self.sample_chunk < 1:
             raise ValueError("sample_chunk must be at least 1")
         if self.compact_every is not None and self.compact_every < 1:
             raise ValueError("compact_every must be at least 1")
 
+    def steps_per_sampling_job(self, draws_per_step: int) -> int:
+        """Steps whose batches one sampling job draws (one pass over the interactions)."""
+        if self.sample_chunk is not None:
+            return self.sample_chunk
+        return max(1, self.draws_per_job // max(draws_per_step, 1))
+
     def compaction_interval(self, n_entities: int) -> int:
         """Steps between full snapshots for a factor table of ``n_entities`` rows."""
         if self.compact_every is not None:

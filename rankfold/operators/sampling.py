@@ -155,7 +155,11 @@ def sample_batches(interactions: DataFrame, n_interactions: int, n_items: int, s
     rank = F.row_number().over(Window.partitionBy("step").orderBy("n"))
     batches = (pool.withColumn("_rk", rank).where(F.col("_rk") <= F.lit(batch_size))
                    .select("step", F.col("_rk").cast("bigint").alias("n"), "u", "i", "j"))
-    return materialize(batches, f"{path}/batches")
+    # Written in step order, about a million rows per file, so reading one step's batch skips the
+    # files (and row groups) of other steps by their statistics.
+    files = max(1, min(len(steps) * batch_size // 1_000_000, 10_000))
+    ordered = batches.repartitionByRange(files, "step").sortWithinPartitions("step", "n")
+    return materialize(ordered, f"{path}/batches")
 
 
 def sample_triples(interactions: DataFrame, n_interactions: int, n_items: int,

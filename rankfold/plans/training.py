@@ -7,7 +7,8 @@ run can resume. A small progress file, rewritten atomically after each finished
 step number, its snapshot and the loss rows; a stop in the middle of a step leaves the previous
 step's snapshot and progress untouched.
 
-Batches are drawn ``sample_chunk`` steps at a time by one distributed sampling job. Sampling is a
+Batches of many steps (all of them for typical runs) are drawn by one distributed sampling job, so
+the interaction table is joined once rather than once per step. Sampling is a
 pure function of (seed, step), so a resumed run uses exactly the batches an unbroken run would.
 """
 
@@ -29,7 +30,7 @@ from rankfold.operators.factors import (
 from rankfold.functions.vectors import vec_add
 from rankfold.operators.gradients import evaluation_loss, step_updates
 from rankfold.operators.prepare import eval_size, negative_acceptance
-from rankfold.operators.sampling import SamplingError, evaluation_sample, sample_batches
+from rankfold.operators.sampling import SamplingError, evaluation_sample, round_size, sample_batches
 from rankfold.plans.prepare import Prepared
 from rankfold.session import broadcast_if_bounded, materialize, new_run_dir
 from rankfold.sources import fs
@@ -167,7 +168,8 @@ class _Batches:
     def get(self, step: int) -> DataFrame:
         if not (self.lo <= step <= self.hi):
             t0 = time.time()
-            self.lo, self.hi = step, min(self.last, step + self.cfg.sample_chunk - 1)
+            per_job = self.cfg.steps_per_sampling_job(round_size(self.cfg.batch_size, self.acc))
+            self.lo, self.hi = step, min(self.last, step + per_job - 1)
             self.df = sample_batches(self.p.interactions, self.p.n_interactions, self.p.n_items,
                                      list(range(self.lo, self.hi + 1)), self.cfg.batch_size,
                                      self.cfg.seed, self.acc,
