@@ -28,7 +28,7 @@ from rankfold.operators.factors import (
     combine_factors, init_item_factors, init_user_factors, split_factors,
 )
 from rankfold.functions.vectors import vec_add
-from rankfold.operators.gradients import evaluation_loss, step_updates
+from rankfold.operators.gradients import apply_updates, evaluation_loss, step_updates
 from rankfold.operators.prepare import eval_size, negative_acceptance
 from rankfold.operators.sampling import SamplingError, evaluation_sample, round_size, sample_batches
 from rankfold.plans.prepare import Prepared
@@ -224,45 +224,63 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
         cached.append(gathered)
         return gathered
 
+    if compact_every == 1:
+        # Small factor tables: every step writes a full snapshot, and the batch and the bag look
+        # their rows up straight in it (broadcast id lists), with no cached intermediate table.
+        def loss_now(state: FactorState, step: int):
+            users, items = split_factors(read_factors(spark, state.base))
+            r = evaluation_loss(bag, users, items, cfg, bag_size).first()
+            return [step, r["ranking_loss"], r["penalty"], r["loss"]]
+    else:
+        def loss_now(state: FactorState, step: int):
+            return _loss_of(bag, gather_after(step, state), cfg, bag_size, step, id_bound)
+
     if _resume is None:
         first = _snapshot_path(run_dir, 0)
         _write_factors(combine_factors(user_factors, item_factors), first)
         own("base", first)
         state = FactorState(first, None, 0)
-        gathered = gather_after(0, state)
-        losses = [_loss_of(bag, gathered, cfg, bag_size, 0, id_bound)]
+        losses = [loss_now(state, 0)]
         _save_progress(spark, run_dir, 0, state, losses, cfg, extra)
         done = 0
     else:
         state = FactorState(**_resume["state"])
         losses = [list(r) for r in _resume["losses"]]
         done = int(_resume["step"])
-        gathered = gather_after(done, state) if done < last else None
+        if compact_every != 1 and done < last:
+            gather_after(done, state)
 
     for s in range(done + 1, last + 1):
         t1 = time.time()
         batch = batches.get(s)
-        updates = step_updates(batch, gathered, cfg, cfg.batch_size, id_bound)
-        # One broadcast of the (at most 3B) updates serves both the update and the anti join.
-        upd = broadcast_if_bounded(updates, 3 * cfg.batch_size, 48 + 8 * cfg.k)
-        changed = _changed_rows(gathered, upd, cfg.k)
-        delta_rows = state.delta_rows + 3 * cfg.batch_size
-        if state.delta is not None:
-            old = read_factors(spark, state.delta).join(upd, on=["entity", "id"], how="left_anti")
-            changed = old.unionByName(changed)
-        if s % compact_every == 0 or s == cfg.steps:
+        if compact_every == 1 and state.delta is None:
+            base = read_factors(spark, state.base)
+            updates = step_updates(batch, base, cfg, cfg.batch_size)
             path = _snapshot_path(run_dir, s)
-            merged = _fold(read_factors(spark, state.base), changed, delta_rows)
-            _write_factors(merged, path)
+            _write_factors(apply_updates(base, updates, cfg.k, 3 * cfg.batch_size), path)
             own("base", path)
             state = FactorState(path, None, 0)
         else:
-            path = _snapshot_path(run_dir, s, "delta")
-            _write_factors(changed, path)
-            own("delta", path)
-            state = FactorState(state.base, path, delta_rows)
-        gathered = gather_after(s, state)
-        losses.append(_loss_of(bag, gathered, cfg, bag_size, s, id_bound))
+            gathered = cached[-1] if cached else gather_after(s - 1, state)
+            updates = step_updates(batch, gathered, cfg, cfg.batch_size, id_bound)
+            # One broadcast of the (at most 3B) updates serves both the update and the anti join.
+            upd = broadcast_if_bounded(updates, 3 * cfg.batch_size, 48 + 8 * cfg.k)
+            changed = _changed_rows(gathered, upd, cfg.k)
+            delta_rows = state.delta_rows + 3 * cfg.batch_size
+            if state.delta is not None:
+                old = read_factors(spark, state.delta).join(upd, on=["entity", "id"], how="left_anti")
+                changed = old.unionByName(changed)
+            if s % compact_every == 0 or s == cfg.steps:
+                path = _snapshot_path(run_dir, s)
+                _write_factors(_fold(read_factors(spark, state.base), changed, delta_rows), path)
+                own("base", path)
+                state = FactorState(path, None, 0)
+            else:
+                path = _snapshot_path(run_dir, s, "delta")
+                _write_factors(changed, path)
+                own("delta", path)
+                state = FactorState(state.base, path, delta_rows)
+        losses.append(loss_now(state, s))
         _save_progress(spark, run_dir, s, state, losses, cfg, extra)
         timings["step_seconds"].append(time.time() - t1)
 
