@@ -5,13 +5,15 @@ higher rating, null ratings lowest). A maximum is associative, commutative and i
 merging batches in any split or order, or replaying one, gives the same table, and a late event
 can never replace a newer one.
 
-:class:`LatestTable` stores the table as versioned Parquet snapshots with a pointer file. A merge
-writes the complete next version and only then moves the pointer, so readers never see a
-half-merged table and a failed merge leaves the previous version current.
+:class:`LatestTable` stores the table as a base snapshot plus small deltas of winning rows, named
+by a pointer file that is replaced only after a merge is fully written.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,58 +66,99 @@ def merge_counts(target: DataFrame, events: DataFrame) -> dict:
             "ignored": int(f["ignored"] or 0)}
 
 
+def _latest_of(rows: DataFrame) -> DataFrame:
+    w = F.max(latest_key()).alias("_w")
+    return (rows.groupBy("user_id", "movie_id").agg(w)
+                .select("user_id", "movie_id", F.col("_w.rating").alias("rating"),
+                        F.col("_w.ts").alias("rating_timestamp")))
+
+
 class LatestTable:
-    """A latest-rating table stored under ``root`` as versioned snapshots and a pointer file."""
+    """A latest-rating table stored under ``root`` as a base snapshot plus merge deltas.
+
+    A merge writes only the incoming rows that beat the stored row of their pair (or whose pair is
+    new) as one delta; the table is the per-pair maximum over the base and its deltas. Every
+    ``compact_every`` merges the deltas are folded into a new base. A small pointer file, replaced
+    after each merge is fully written, names the base, the deltas and the last stream micro-batch,
+    so readers never see a half-merged table and a failed merge leaves the previous state current.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self._made: list[str] = []
 
     def _pointer(self) -> str:
-        return f"{self.root}/_current"
+        return f"{self.root}/_current.json"
 
-    def _pointer_fields(self) -> list[str] | None:
+    def state(self) -> dict | None:
         if not fs.exists(self.spark, self._pointer()):
             return None
-        return fs.read_text(self.spark, self._pointer()).strip().split(",")
+        return json.loads(fs.read_text(self.spark, self._pointer()))
 
     def version(self) -> int | None:
-        fields = self._pointer_fields()
-        return None if fields is None else int(fields[0])
+        st = self.state()
+        return None if st is None else int(st["version"])
 
     def last_batch(self) -> int | None:
         """Id of the last stream micro-batch merged, if any."""
-        fields = self._pointer_fields()
-        return None if fields is None or len(fields) < 2 or fields[1] == "" else int(fields[1])
+        st = self.state()
+        return None if st is None else st.get("last_batch")
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
+    def _rows(self, st: dict) -> DataFrame:
+        paths = [st["base"]] + list(st["deltas"])
+        return self.spark.read.schema(LATEST_SCHEMA).parquet(*paths)
 
     def read(self) -> DataFrame:
-        v = self.version()
-        if v is None:
+        """The current table: one row per pair."""
+        st = self.state()
+        if st is None:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
-        return self.spark.read.schema(LATEST_SCHEMA).parquet(self._path(v))
-
-    def _commit(self, df: DataFrame, batch_id: int | None = None, keep: int = 2) -> int:
-        v = (self.version() or 0) + 1
-        path = self._path(v)
-        df.write.mode("errorifexists").parquet(path)
-        last = batch_id if batch_id is not None else self.last_batch()
-        fs.write_text(self.spark, self._pointer(), f"{v},{'' if last is None else last}")
-        self._made.append(path)
-        while len(self._made) > keep:
-            fs.delete_own(self.spark, self._made.pop(0))
-        return v
+        if not st["deltas"]:
+            return self._rows(st)
+        return _latest_of(self._rows(st))
+
+    def _commit(self, st: dict) -> int:
+        fs.write_text(self.spark, self._pointer(), json.dumps(st))
+        return int(st["version"])
 
     def initialise(self, ratings: DataFrame) -> int:
         """Create the first version from raw rating events."""
-        return self._commit(latest_with_time(ratings))
+        path = f"{self.root}/base-{uuid.uuid4().hex[:12]}"
+        latest_with_time(ratings).write.mode("errorifexists").parquet(path)
+        self._made.append(path)
+        return self._commit({"version": 1, "base": path, "deltas": [], "last_batch": None})
 
     def merge(self, events: DataFrame, batch_id: int | None = None) -> dict:
-        """Merge raw rating events into a new version; returns the merge counts."""
+        """Merge raw rating events; returns counts (dropped null keys, inserted, updated, ignored)."""
+        st = self.state()
+        if st is None:
+            raise ValueError(f"no latest-rating table at {self.root}; initialise it first")
         current = self.read()
         counts = merge_counts(current, events)
-        counts["version"] = self._commit(merge_latest(current, events), batch_id)
+        incoming = latest_with_time(events)
+        stored = current.select("user_id", "movie_id", latest_key().alias("_t"))
+        winners = (incoming.join(stored, on=["user_id", "movie_id"], how="left")
+                           .where(F.col("_t").isNull() | (latest_key() > F.col("_t")))
+                           .select(*LATEST_SCHEMA.fieldNames()))
+        version = int(st["version"]) + 1
+        delta = f"{self.root}/delta-{version:08d}-{uuid.uuid4().hex[:8]}"
+        winners.write.mode("errorifexists").parquet(delta)
+        self._made.append(delta)
+        deltas = list(st["deltas"]) + [delta]
+        base = st["base"]
+        if len(deltas) >= self.compact_every:
+            base = f"{self.root}/base-{uuid.uuid4().hex[:12]}"
+            folded = _latest_of(self.spark.read.schema(LATEST_SCHEMA).parquet(st["base"], *deltas))
+            folded.write.mode("errorifexists").parquet(base)
+            self._made.append(base)
+            deltas = []
+        last = batch_id if batch_id is not None else st.get("last_batch")
+        counts["version"] = self._commit({"version": version, "base": base, "deltas": deltas,
+                                          "last_batch": last})
+        for path in list(self._made):
+            if path != base and path not in deltas:
+                fs.delete_own(self.spark, path)
+                self._made.remove(path)
         return counts

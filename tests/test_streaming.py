@@ -78,3 +78,18 @@ def test_request_stream_emits_each_request_once(spark):
     out = {r["request_id"]: (r["score"], r["reason"]) for r in spark.read.parquet(f"{base}/out").collect()}
     assert spark.read.parquet(f"{base}/out").count() == 3
     assert out == {1: (2.5, None), 2: (None, "no_user"), 3: (None, "no_item")}
+
+
+def test_latest_table_deltas_and_compaction(spark):
+    base = tempfile.mkdtemp(prefix="latest-table-")
+    table = LatestTable(spark, f"{base}/t", compact_every=2)
+    table.initialise(spark.createDataFrame(ROWS_A, RATINGS_SCHEMA))
+    c1 = table.merge(spark.createDataFrame(ROWS_B, RATINGS_SCHEMA), batch_id=0)
+    assert (c1["inserted"], c1["updated"], c1["dropped_null_key"]) == (1, 1, 0)
+    assert len(table.state()["deltas"]) == 1
+    c2 = table.merge(spark.createDataFrame(ROWS_B, RATINGS_SCHEMA), batch_id=1)
+    assert (c2["inserted"], c2["updated"]) == (0, 0)
+    assert table.state()["deltas"] == [] and table.last_batch() == 1
+    got = {(r[0], r[1]): (r[2], r[3]) for r in table.read().collect()}
+    assert got[("u1", "m1")] == (3.0, _t(5)) and got[("u1", "m2")] == (9.0, _t(7))
+    assert len(got) == 4
