@@ -150,3 +150,37 @@ def test_keyed_randomness_ignores_partitioning(spark):
     assert all(0.0 <= x < 1.0 for x in flat)
     assert abs(sum(flat) / len(flat) - 0.5) < 0.05
     assert all(len(set(v)) == 4 for v in a.values())
+
+
+def test_blocked_scoring_matches_brute_force(spark):
+    """Small blocks, chunks and broadcast limit force several work items and broadcast groups."""
+    import itertools
+    from rankfold.operators import serving as SV
+    users = spark.createDataFrame([(f"u{a}", [float((a * 3) % 5) / 4, float(a % 3) / 2]) for a in range(7)],
+                                  "user_id string, v array<double>")
+    items = spark.createDataFrame([(f"m{b:02d}", [float(b % 4) / 3, float((b * 5) % 7) / 6], float(b % 3) / 10)
+                                   for b in range(11)], "movie_id string, v array<double>, b double")
+    rated = spark.createDataFrame([(f"u{a}", f"m{b:02d}") for a, b in itertools.product(range(7), range(11))
+                                   if (a + 2 * b) % 5 == 0], "user_id string, movie_id string")
+    limit = 2 * 4 * (96 + 8 * 2)
+    top = SV.recommend_top_items(users, items, rated, n=3, k=2, block_size=4, chunk_size=2,
+                                 broadcast_limit=limit).collect()
+    auc = {r["user_id"]: r["auc"] for r in SV.per_user_auc(users, items, rated, k=2, block_size=4,
+                                                          chunk_size=2, piece_size=2,
+                                                          broadcast_limit=limit).collect()}
+    uv = {r[0]: r[1] for r in users.collect()}
+    iv = {r[0]: (r[1], r[2]) for r in items.collect()}
+    seen = {(r[0], r[1]) for r in rated.collect()}
+    score = {(u, m): uv[u][0] * iv[m][0][0] + uv[u][1] * iv[m][0][1] + iv[m][1] for u in uv for m in iv}
+    for u in uv:
+        cands = sorted((m for m in iv if (u, m) not in seen), key=lambda m: (-score[(u, m)], m))[:3]
+        got = [r["movie_id"] for r in sorted((r for r in top if r["user_id"] == u), key=lambda r: r["rank"])]
+        assert got == (cands if any(x == u for x, _ in seen) else [])
+        pos = [m for m in iv if (u, m) in seen]
+        neg = [m for m in iv if (u, m) not in seen]
+        if pos and neg:
+            want = sum(1.0 if score[(u, p)] > score[(u, q)] else 0.5 if score[(u, p)] == score[(u, q)] else 0.0
+                       for p in pos for q in neg) / (len(pos) * len(neg))
+            assert auc[u] == pytest.approx(want, abs=1e-12)
+        else:
+            assert u not in auc
