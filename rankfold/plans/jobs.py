@@ -238,14 +238,17 @@ def ranking_accuracy(spark, folder):
 
 
 def user_gradients(spark, folder):
+    """Per-triple user-vector update of the step-1 batch under the starting factors."""
     return G.user_gradients(_weighted(_prepared(spark, folder)), CONFIG, CONFIG.k)
 
 
 def item_gradients(spark, folder):
+    """Per-triple positive and negative movie-vector updates of the step-1 batch."""
     return G.item_gradients(_weighted(_prepared(spark, folder)), CONFIG, CONFIG.k)
 
 
 def bias_gradients(spark, folder):
+    """Per-triple positive and negative movie-bias updates of the step-1 batch."""
     return G.bias_gradients(_weighted(_prepared(spark, folder)), CONFIG)
 
 
@@ -255,10 +258,12 @@ def _pooled(p: Prepared) -> DataFrame:
 
 
 def pool_item_gradients(spark, folder):
+    """Movie updates of the step-1 batch stacked by role ('pos' under i, 'neg' under j)."""
     return _pooled(_prepared(spark, folder))
 
 
 def mean_bias_updates(spark, folder):
+    """Mean bias update per movie over both roles in the step-1 batch."""
     return G.mean_bias_updates(_pooled(_prepared(spark, folder)))
 
 
@@ -269,6 +274,7 @@ def mean_vector_by_key(spark, folder):
 
 
 def apply_user_updates(spark, folder):
+    """Starting user vectors after adding each user's mean step-1 update."""
     p = _prepared(spark, folder)
     uf, _ = _init(p)
     grads = G.user_gradients(_weighted(p), CONFIG, CONFIG.k)
@@ -276,6 +282,7 @@ def apply_user_updates(spark, folder):
 
 
 def apply_item_updates(spark, folder):
+    """Starting movie vectors and biases after adding each movie's mean step-1 updates."""
     p = _prepared(spark, folder)
     _, itf = _init(p)
     upd = G.item_mean_updates(_pooled(p), CONFIG.k)
@@ -283,46 +290,54 @@ def apply_item_updates(spark, folder):
 
 
 def train_step(spark, folder):
+    """Both factor tables (entity, id, v, b) after one synchronous step on the step-1 batch."""
     p = _prepared(spark, folder)
     uf, itf = _init(p)
     return G.train_step(_batch(p), FA.combine_factors(uf, itf), CONFIG, CONFIG.batch_size)
 
 
 def score_pairs(spark, folder):
+    """Score p_u . q_i + b_i of every interaction pair under the starting factors."""
     p = _prepared(spark, folder)
     uf, itf = _init(p)
     return FA.score_pairs(p.interactions.select("u", "i"), uf, itf, CONFIG.k)
 
 
 def decode_user_factors(spark, folder):
+    """Starting user vectors under the original user keys."""
     p = _prepared(spark, folder)
     return FA.decode_user_factors(_init(p)[0], p.user_index)
 
 
 def decode_item_factors(spark, folder):
+    """Starting movie vectors and biases under the original movie keys."""
     p = _prepared(spark, folder)
     return FA.decode_item_factors(_init(p)[1], p.item_index)
 
 
 def export_user_factors(spark, folder):
+    """User vectors written as JSON records, read back."""
     out = new_run_dir(spark, "export_user_factors")
     sinks.export_user_factors(decode_user_factors(spark, folder), out)
     return sinks.read_user_factors(spark, out)
 
 
 def export_item_factors(spark, folder):
+    """Movie vectors written as JSON records, read back."""
     out = new_run_dir(spark, "export_item_factors")
     sinks.export_item_factors(decode_item_factors(spark, folder), out)
     return sinks.read_item_factors(spark, out)
 
 
 def export_item_bias(spark, folder):
+    """Movie biases written as JSON records under string keys, read back."""
     out = new_run_dir(spark, "export_item_bias")
     sinks.export_item_bias(decode_item_factors(spark, folder), out)
     return sinks.read_item_bias(spark, out)
 
 
 def save_model(spark, folder):
+    """A model saved under <root>/model (three outputs), read back and stacked."""
     p = _prepared(spark, folder)
     uf, itf = _init(p)
     root = new_run_dir(spark, "save_model")
@@ -398,31 +413,37 @@ def load_ratings_checked(spark, folder):
 
 
 def ratings_profile(spark, folder):
+    """Per stored type value: rows, distinct ids, null counts and time range."""
     from rankfold.operators.profile import ratings_profile as profile
     return profile(_ratings(spark, folder))
 
 
 def orphan_ratings_report(spark, folder):
+    """Rated movie keys missing from the catalog, with counts and first/last time."""
     from rankfold.operators.profile import orphan_ratings_report as report
     return report(_ratings(spark, folder), read_table(spark, folder, "movies"))
 
 
 def approx_item_support(spark, folder):
+    """Estimated distinct users per movie from HyperLogLog++ sketches."""
     from rankfold.operators.profile import approx_item_support as est
     return est(_ratings(spark, folder))
 
 
 def approx_dataset_stats(spark, folder):
+    """Estimated distinct pairs, users and movies from sketches."""
     from rankfold.operators.profile import approx_dataset_stats as est
     return est(_ratings(spark, folder))
 
 
 def approx_popular_items(spark, folder):
+    """Movies with a large share of rating rows, from heavy-hitter summaries."""
     from rankfold.operators.profile import approx_popular_items as est
     return est(_ratings(spark, folder))
 
 
 def approx_user_degree_quantiles(spark, folder):
+    """Approximate quantiles of distinct movies per user."""
     from rankfold.operators.profile import approx_user_degree_quantiles as est
     return est(_ratings(spark, folder))
 
