@@ -32,7 +32,7 @@ from rankfold.operators.gradients import apply_updates, evaluation_loss, step_up
 from rankfold.operators.prepare import eval_size, negative_acceptance
 from rankfold.operators.sampling import SamplingError, evaluation_sample, round_size, sample_batches
 from rankfold.plans.prepare import Prepared
-from rankfold.session import broadcast_if_bounded, materialize, new_run_dir
+from rankfold.session import BROADCAST_LIMIT_BYTES, broadcast_if_bounded, materialize, new_run_dir
 from rankfold.sources import fs
 
 LOSS_SCHEMA = T.StructType([
@@ -224,12 +224,21 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
         cached.append(gathered)
         return gathered
 
+    entities = prepared.n_users + prepared.n_items
+    # A factor table whose proven size fits the broadcast limit is broadcast whole (one exchange
+    # per query); otherwise rows are looked up through broadcast id lists.
+    whole = entities if entities * (8 * cfg.k + 64) <= BROADCAST_LIMIT_BYTES else None
+
     if compact_every == 1:
         # Small factor tables: every step writes a full snapshot, and the batch and the bag look
-        # their rows up straight in it (broadcast id lists), with no cached intermediate table.
+        # their rows up straight in it, with no cached intermediate table.
         def loss_now(state: FactorState, step: int):
-            users, items = split_factors(read_factors(spark, state.base))
-            r = evaluation_loss(bag, users, items, cfg, bag_size).first()
+            base = read_factors(spark, state.base)
+            if whole is not None:
+                r = evaluation_loss(bag, None, None, cfg, bag_size, whole, combined=base).first()
+            else:
+                users, items = split_factors(base)
+                r = evaluation_loss(bag, users, items, cfg, bag_size).first()
             return [step, r["ranking_loss"], r["penalty"], r["loss"]]
     else:
         def loss_now(state: FactorState, step: int):
@@ -255,7 +264,7 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
         batch = batches.get(s)
         if compact_every == 1 and state.delta is None:
             base = read_factors(spark, state.base)
-            updates = step_updates(batch, base, cfg, cfg.batch_size)
+            updates = step_updates(batch, base, cfg, cfg.batch_size, whole)
             path = _snapshot_path(run_dir, s)
             _write_factors(apply_updates(base, updates, cfg.k, 3 * cfg.batch_size), path)
             own("base", path)
