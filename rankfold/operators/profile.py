@@ -47,11 +47,22 @@ def orphan_ratings_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def approx_item_support(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per movie: estimated distinct users from a HyperLogLog++ sketch (relative sd ``rsd``)."""
-    sel = select_ratings(ratings)
-    return sel.groupBy("movie_id").agg(
+def approx_item_support(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
+    """Per movie: distinct rating users, estimated with a HyperLogLog++ sketch (relative sd ``rsd``).
+
+    Movies whose estimate is at most ``exact_below`` are then counted exactly in a second pass
+    over their rows only (pairs combined map-side first), so small counts are exact while a large
+    movie's memory stays bounded by its sketch.
+    """
+    sel = select_ratings(ratings).select("movie_id", "user_id")
+    est = sel.groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est"))
+    small = est.where(F.col("n_users_est") <= F.lit(float(exact_below))).select("movie_id")
+    exact = (sel.join(small, on="movie_id", how="left_semi")
+                .groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+                .groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("_exact")))
+    return (est.join(exact, on="movie_id", how="left")
+               .select("movie_id", F.coalesce("_exact", "n_users_est").alias("n_users_est")))
 
 
 def approx_dataset_stats(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:

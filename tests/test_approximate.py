@@ -22,7 +22,7 @@ def test_item_support_estimates(spark, folder):
     assert max(errs) <= 0.25
     assert sum(e <= 0.10 for e in errs) >= 0.99 * len(errs)
     small = [m for m in exact if exact[m] <= 100]
-    assert all(abs(est[m] - exact[m]) <= max(2, 0.03 * exact[m]) for m in small)
+    assert all(est[m] == exact[m] for m in small)
 
 
 def test_dataset_stats_estimates(spark, folder):
