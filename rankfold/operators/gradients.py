@@ -8,13 +8,18 @@ For a triple (u, i, j) with user vector p, item vectors q_i, q_j and biases b_i,
     dbi = eta * (z - lambda_b b_i)            dbj = eta * (-z - lambda_b b_j)
     r   = lambda_u |p|^2 + lambda_p |q_i|^2 + lambda_n |q_j|^2 + lambda_b (b_i^2 + b_j^2)
 
-Every entity adds the mean of its updates over all its appearances in the batch (an item's positive
-and negative roles pooled); entities not in the batch are untouched, bit for bit. The reported
-loss on a bag of triples is sum(z) + 0.5 * sum(r).
+Every entity adds the mean of its updates over all its appearances in the batch (an item's
+positive and negative roles pooled); entities not in the batch are untouched, bit for bit. The
+reported loss on a bag of triples is sum(z) + 0.5 * sum(r).
+
+The column expressions depend only on the configuration, so they are built once and reused by
+every step (they stay unresolved until a DataFrame uses them).
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +33,7 @@ def _lit(x: float):
     return F.lit(float(x))
 
 
+@lru_cache(maxsize=64)
 def weight_columns(k: int | None):
     """(x, z) columns; z refers to a column named x, so add x first."""
     return margin(k), F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("x")))
@@ -39,6 +45,7 @@ def triple_weights(joined: DataFrame, k: int | None = None) -> DataFrame:
     return joined.withColumn("x", x).withColumn("z", z)
 
 
+@lru_cache(maxsize=64)
 def penalty(cfg: RankConfig, k: int | None = None):
     if k is not None:
         return F.expr(
@@ -55,6 +62,7 @@ def triple_penalties(joined: DataFrame, cfg: RankConfig, k: int | None = None) -
     return joined.select("n", penalty(cfg, k).alias("r"))
 
 
+@lru_cache(maxsize=64)
 def user_update(cfg: RankConfig, k: int | None):
     """du[d] = eta * (z * (iv[d] - jv[d]) - lambda_u * uv[d])."""
     eta, lu = num(cfg.learning_rate), num(cfg.user_reg)
@@ -66,6 +74,7 @@ def user_update(cfg: RankConfig, k: int | None):
                        lambda s: _lit(cfg.learning_rate) * (z * (s["iv"] - s["jv"]) - _lit(cfg.user_reg) * s["uv"]))
 
 
+@lru_cache(maxsize=64)
 def pos_update(cfg: RankConfig, k: int | None):
     """di[d] = eta * (z * uv[d] - lambda_p * iv[d])."""
     eta, lp = num(cfg.learning_rate), num(cfg.pos_reg)
@@ -75,6 +84,7 @@ def pos_update(cfg: RankConfig, k: int | None):
     return F.zip_with("uv", "iv", lambda p, qv: _lit(cfg.learning_rate) * (z * p - _lit(cfg.pos_reg) * qv))
 
 
+@lru_cache(maxsize=64)
 def neg_update(cfg: RankConfig, k: int | None):
     """dj[d] = eta * (-z * uv[d] - lambda_n * jv[d])."""
     eta, ln = num(cfg.learning_rate), num(cfg.neg_reg)
@@ -84,10 +94,12 @@ def neg_update(cfg: RankConfig, k: int | None):
     return F.zip_with("uv", "jv", lambda p, qv: _lit(cfg.learning_rate) * (-z * p - _lit(cfg.neg_reg) * qv))
 
 
+@lru_cache(maxsize=64)
 def pos_bias_update(cfg: RankConfig):
     return _lit(cfg.learning_rate) * (F.col("z") - _lit(cfg.bias_reg) * F.col("ib"))
 
 
+@lru_cache(maxsize=64)
 def neg_bias_update(cfg: RankConfig):
     return _lit(cfg.learning_rate) * (-F.col("z") - _lit(cfg.bias_reg) * F.col("jb"))
 
