@@ -42,7 +42,7 @@ def read_ratings_checked(spark: SparkSession, path: str, schema: T.StructType =
 
 
 def with_load_status(df: DataFrame) -> DataFrame:
-    """status = 'ok' when both keys are present, else 'null_key'; nothing else is judged."""
+    """status = 'ok' when both keys are present, else 'null_key'; nothing else is checked."""
     ok = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
     return df.withColumn("status", F.when(ok, "ok").otherwise("null_key"))
 

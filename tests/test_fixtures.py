@@ -22,7 +22,7 @@ def ts(day):
     return dt.datetime(2020, 1, day)
 
 
-def ratings_f1(spark):
+def small_ratings(spark):
     rows = [("u1", "m1", 5.0, "explicit", ts(1)), ("u1", "m1", 3.0, "explicit", ts(3)),
             ("u1", "m2", 4.0, "implicit", ts(2)), ("u2", "m1", 2.0, "explicit", ts(1)),
             ("u2", "m3", 1.0, "explicit", ts(2)), ("u3", "m2", 4.0, "explicit", ts(1)),
@@ -32,7 +32,7 @@ def ratings_f1(spark):
 
 
 def test_prepare_small_table(spark):
-    p = prepare_interactions(ratings_f1(spark), 1)
+    p = prepare_interactions(small_ratings(spark), 1)
     assert p.stats() == (6, 3, 3)
     rows = sorted(tuple(r) for r in p.interactions.select("e", "u", "i", "rating").collect())
     assert rows == [(1, 1, 1, 3.0), (2, 1, 2, 4.0), (3, 2, 1, 2.0), (4, 2, 3, 1.0),
@@ -41,7 +41,7 @@ def test_prepare_small_table(spark):
 
 
 def test_sampled_triples_are_valid_and_cover_all(spark):
-    p = prepare_interactions(ratings_f1(spark), 1)
+    p = prepare_interactions(small_ratings(spark), 1)
     acc = TR.acceptance_rate(p)
     batch = sample_triples(p.interactions, p.n_interactions, p.n_items, 600, 7, 1, acc).collect()
     assert len(batch) == 600 and sorted(r["n"] for r in batch) == list(range(1, 601))
