@@ -25,9 +25,10 @@ class RankConfig:
     support_threshold: int = 1
     seed: int = 42
     # Steps whose batches are drawn together in one distributed sampling job; None draws as many
-    # steps at once as fit in ``draws_per_job`` candidate draws (all steps of a typical run).
+    # steps at once as fit in ``draws_per_job`` candidate draws. These stay small enough to be
+    # broadcast, so a job scans the interactions and never shuffles them.
     sample_chunk: int | None = None
-    draws_per_job: int = 20_000_000
+    draws_per_job: int = 1_000_000
     # Steps between full factor snapshots; in between a step writes only the rows it changed.
     # None picks 1 for factor tables up to ``small_factor_bytes`` (rewriting them is cheaper than
     # extra jobs) and ``large_compact_every`` above.

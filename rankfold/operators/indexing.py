@@ -49,7 +49,9 @@ def dense_index(df: DataFrame, order_cols: list[str], id_col: str = "id",
     if not offsets:
         numbered = staged.withColumn(id_col, F.lit(None).cast("bigint")).drop(_POS)
         return Indexed(numbered, 0)
-    off_map = F.create_map(*[x for r in offsets for x in (F.lit(r["_rf_part"]), F.lit(r["_rf_off"]))])
+    # An array is read by position; a map would be searched for every row.
+    by_part = {r["_rf_part"]: int(r["_rf_off"]) for r in offsets}
+    starts = F.lit([by_part.get(k, 0) for k in range(max(by_part) + 1)]).cast("array<bigint>")
     local = F.col(_POS).bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
-    numbered = staged.withColumn(id_col, (off_map[part] + local + F.lit(1)).cast("bigint")).drop(_POS)
+    numbered = staged.withColumn(id_col, (F.get(starts, part.cast("int")) + local + F.lit(1)).cast("bigint")).drop(_POS)
     return Indexed(numbered, total)

@@ -1,18 +1,13 @@
 """Profiles of the raw rating events: per-type quality, catalog orphans and approximate counts.
 
-Approximate operators run in one pass with bounded memory per task: HyperLogLog++ sketches
-(``approx_count_distinct``) for distinct counts, a mergeable Misra-Gries summary for heavy hitters
-and ``percentile_approx`` for quantiles.
+Approximate operators run in one pass with bounded memory per task: HyperLogLog sketches for
+distinct counts, a heavy-hitter sketch for popular movies and ``percentile_approx`` for quantiles.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankfold.operators.prepare import select_ratings
 
@@ -35,16 +30,16 @@ def ratings_profile(ratings: DataFrame) -> DataFrame:
 def orphan_ratings_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rated movie keys absent from the catalog (exact match), with counts and first/last time.
 
-    The catalog side of the anti join is a small table that adaptive execution broadcasts.
+    Ratings are counted per movie before the anti join, so a movie with a large share of all rows
+    meets the catalog as a single row.
     """
-    rated = ratings.where(F.col("movie_id").isNotNull())
-    orphans = rated.join(movies.select("movie_id"), on="movie_id", how="left_anti")
-    return orphans.groupBy("movie_id").agg(
+    counted = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
         F.min("rating_timestamp").alias("first_ts"),
         F.max("rating_timestamp").alias("last_ts"),
     )
+    return counted.join(movies.select("movie_id"), on="movie_id", how="left_anti")
 
 
 def approx_item_support(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
@@ -58,8 +53,7 @@ def approx_item_support(ratings: DataFrame, rsd: float = 0.01, exact_below: int
     est = sel.groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est"))
     small = est.where(F.col("n_users_est") <= F.lit(float(exact_below))).select("movie_id")
-    exact = (sel.join(small, on="movie_id", how="left_semi")
-                .groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    exact = (sel.distinct().join(small, on="movie_id", how="left_semi")
                 .groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("_exact")))
     return (est.join(exact, on="movie_id", how="left")
                .select("movie_id", F.coalesce("_exact", "n_users_est").alias("n_users_est")))
@@ -93,44 +87,17 @@ def approx_user_degree_quantiles(ratings: DataFrame, quantiles=(0.5, 0.9, 0.99,
                .select(F.col("q").cast("double"), F.col("degree_est").cast("double")))
 
 
-_SUMMARY = T.StructType([T.StructField("key", T.StringType()), T.StructField("cnt", T.LongType())])
-
+def approx_popular_items(ratings: DataFrame, report_share: float = 0.0075,
+                         counters: int = 16_384) -> DataFrame:
+    """Movies holding at least about ``report_share`` of the rating rows, with estimated row counts.
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Each Arrow batch is counted with pandas, merged into the running summary, and when more than
-    ``capacity`` keys remain the (capacity+1)-th largest count is subtracted from all and
-    non-positive counters dropped. A key's summary count undercounts its true count in the
-    partition by at most rows / (capacity + 1).
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["movie_id"].value_counts(dropna=True)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"key": summary.index.astype(str), "cnt": summary.values.astype("int64")})
-    return run
-
-
-def approx_popular_items(ratings: DataFrame, capacity: int = 2000, report_share: float = 0.0075,
-                         max_rows: int = 200) -> DataFrame:
-    """Movies holding a large share of rating rows, from mergeable heavy-hitter summaries.
-
-    Every partition keeps at most ``capacity`` counters (bounded memory); summaries are summed per
-    key. With R rows, an estimate undercounts the true count by at most R / (capacity + 1), so
-    with the defaults every movie with at least 1% of R is reported, none below 0.5% is, and each
-    estimate is within 0.05% of R. At most ``max_rows`` movies are returned.
+    One pass with Spark's heavy-hitter sketch of ``counters`` counters: an estimate is off by at
+    most 3.5 / counters of all rows, so with the defaults every movie with 1 % of the rows is
+    reported and none below 0.5 %.
     """
-    rows = ratings.select("movie_id").where(F.col("movie_id").isNotNull())
-    total = rows.agg(F.count(F.lit(1)).alias("r"))
-    summaries = rows.mapInPandas(_misra_gries(capacity), _SUMMARY)
-    merged = summaries.groupBy("key").agg(F.sum("cnt").alias("cnt"))
-    r = total.first()["r"]
-    out = (merged.where(F.col("cnt") >= F.lit(report_share * r))
-                 .select(F.col("key").alias("movie_id"), F.col("cnt").cast("double").alias("n_rows_est")))
-    return out.orderBy(F.col("n_rows_est").desc(), "movie_id").limit(max_rows)
+    most = int(2 / report_share)  # more than can hold such a share
+    found = ratings.where(F.col("movie_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(movie_id, {most}, {counters})").alias("top"),
+        F.count(F.lit(1)).alias("total"))
+    rows = found.select(F.inline("top"), "total").where(F.col("count") >= report_share * F.col("total"))
+    return rows.select(F.col("item").alias("movie_id"), F.col("count").cast("double").alias("n_rows_est"))

@@ -83,10 +83,10 @@ def reject_seen(triples: DataFrame, interactions: DataFrame, max_rows: int | Non
     """
     wanted = triples.select("u", "j").distinct()
     seen = (interactions.select("u", F.col("i").alias("j"))
-            .join(wanted if max_rows is None else broadcast_if_bounded(wanted, max_rows, 16),
+            .join(wanted if max_rows is None else broadcast_if_bounded(wanted, max_rows, _DRAW_ROW_BYTES),
                   on=["u", "j"], how="left_semi"))
     if max_rows is not None:
-        seen = broadcast_if_bounded(seen, max_rows, 16)
+        seen = broadcast_if_bounded(seen, max_rows, _DRAW_ROW_BYTES)
     kept = triples.join(seen, on=["u", "j"], how="left_anti")
     return kept.select(*triples.columns)
 

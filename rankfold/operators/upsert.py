@@ -77,10 +77,11 @@ class LatestTable:
     """A latest-rating table stored under ``root`` as a base snapshot plus merge deltas.
 
     A merge writes only the incoming rows that beat the stored row of their pair (or whose pair is
-    new) as one delta; the table is the per-pair maximum over the base and its deltas. Every
-    ``compact_every`` merges the deltas are folded into a new base. A small pointer file, replaced
-    after each merge is fully written, names the base, the deltas and the last stream micro-batch,
-    so readers never see a half-merged table and a failed merge leaves the previous state current.
+    new) as one delta; ``append`` writes the latest incoming row of every pair without reading the
+    table. Either way the table is the per-pair maximum over the base and its deltas. Every
+    ``compact_every`` deltas are folded into a new base. A small numbered state file, written after
+    each delta is complete, names the base and the deltas. The newest one counts, so readers never
+    see a half-merged table and a failed merge leaves the previous state current.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
@@ -89,23 +90,19 @@ class LatestTable:
         self.compact_every = compact_every
         self._made: list[str] = []
 
-    def _pointer(self) -> str:
-        return f"{self.root}/_current.json"
-
     def state(self) -> dict | None:
-        if not fs.exists(self.spark, self._pointer()):
-            return None
-        return json.loads(fs.read_text(self.spark, self._pointer()))
+        """The newest state, or None for a root without data."""
+        path = fs.newest(self.spark, self.root, "_state-")
+        if path:
+            return json.loads(fs.read_text(self.spark, path))
+        if any(x.startswith("delta-") for x in fs.list_names(self.spark, self.root)):
+            raise IOError(f"{self.root} holds merged ratings but no state file that names them")
+        return None
 
     def version(self) -> int | None:
         st = self.state()
         return None if st is None else int(st["version"])
 
-    def last_batch(self) -> int | None:
-        """Id of the last stream micro-batch merged, if any."""
-        st = self.state()
-        return None if st is None else st.get("last_batch")
-
     def _rows(self, st: dict) -> DataFrame:
         paths = [st["base"]] + list(st["deltas"])
         return self.spark.read.schema(LATEST_SCHEMA).parquet(*paths)
@@ -120,7 +117,7 @@ class LatestTable:
         return _latest_of(self._rows(st))
 
     def _commit(self, st: dict) -> int:
-        fs.write_text(self.spark, self._pointer(), json.dumps(st))
+        fs.write_text(self.spark, f"{self.root}/_state-{st['version']:08d}.json", json.dumps(st))
         return int(st["version"])
 
     def initialise(self, ratings: DataFrame) -> int:
@@ -128,9 +125,16 @@ class LatestTable:
         path = f"{self.root}/base-{uuid.uuid4().hex[:12]}"
         latest_with_time(ratings).write.mode("errorifexists").parquet(path)
         self._made.append(path)
-        return self._commit({"version": 1, "base": path, "deltas": [], "last_batch": None})
+        return self._commit({"version": 1, "base": path, "deltas": []})
 
-    def merge(self, events: DataFrame, batch_id: int | None = None) -> dict:
+    def append(self, events: DataFrame) -> int:
+        """Add the latest row of every pair in ``events`` without reading the stored table.
+
+        For frequent small batches. Adding a batch again changes nothing.
+        """
+        return self._add(latest_with_time(events))
+
+    def merge(self, events: DataFrame) -> dict:
         """Merge raw rating events; returns counts (dropped null keys, inserted, updated, ignored)."""
         st = self.state()
         if st is None:
@@ -142,9 +146,16 @@ class LatestTable:
         winners = (incoming.join(stored, on=["user_id", "movie_id"], how="left")
                            .where(F.col("_t").isNull() | (latest_key() > F.col("_t")))
                            .select(*LATEST_SCHEMA.fieldNames()))
+        counts["version"] = self._add(winners)
+        return counts
+
+    def _add(self, rows: DataFrame) -> int:
+        st = self.state()
+        if st is None:
+            raise ValueError(f"no latest-rating table at {self.root}; initialise it first")
         version = int(st["version"]) + 1
         delta = f"{self.root}/delta-{version:08d}-{uuid.uuid4().hex[:8]}"
-        winners.write.mode("errorifexists").parquet(delta)
+        rows.write.mode("errorifexists").parquet(delta)
         self._made.append(delta)
         deltas = list(st["deltas"]) + [delta]
         base = st["base"]
@@ -154,11 +165,9 @@ class LatestTable:
             folded.write.mode("errorifexists").parquet(base)
             self._made.append(base)
             deltas = []
-        last = batch_id if batch_id is not None else st.get("last_batch")
-        counts["version"] = self._commit({"version": version, "base": base, "deltas": deltas,
-                                          "last_batch": last})
+        self._commit({"version": version, "base": base, "deltas": deltas})
         for path in list(self._made):
             if path != base and path not in deltas:
                 fs.delete_own(self.spark, path)
                 self._made.remove(path)
-        return counts
+        return version

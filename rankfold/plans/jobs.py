@@ -26,8 +26,8 @@ from rankfold.sources.tables import activity_as_ratings, purchases_as_ratings, r
 
 SEED = 42
 CONFIG = RankConfig()
-# Steps of the registered training jobs; the library default (RankConfig.steps) is 4000.
-JOB_STEPS = 10
+# Steps of the benchmark workload and of the stop-and-resume exercise, which are free to choose.
+WORKLOAD_STEPS = 10
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,7 +347,7 @@ def save_model(spark, folder):
 
 # ---- training ----------------------------------------------------------------------------
 
-def train_bpr(spark, folder, steps: int = JOB_STEPS):
+def train_bpr(spark, folder, steps: int = CONFIG.steps):
     """Loss history of ``steps`` steps from the starting factors on the ratings."""
     p = _prepared(spark, folder)
     cfg = CONFIG.with_(steps=steps, seed=SEED)
@@ -355,7 +355,7 @@ def train_bpr(spark, folder, steps: int = JOB_STEPS):
     return TR.train(p, uf, itf, bag, cfg, run_dir).history
 
 
-def fit_bpr_model(spark, folder, steps: int = JOB_STEPS):
+def fit_bpr_model(spark, folder, steps: int = CONFIG.steps):
     """Train on the ratings, save the model under the original keys, return the loss history."""
     from rankfold.plans.fit import fit
     cfg = CONFIG.with_(steps=steps, seed=SEED)
@@ -363,7 +363,7 @@ def fit_bpr_model(spark, folder, steps: int = JOB_STEPS):
     return result.history
 
 
-def fit_purchases_model(spark, folder, steps: int = JOB_STEPS, batch_size: int = 1000):
+def fit_purchases_model(spark, folder, steps: int = WORKLOAD_STEPS, batch_size: int = 1000):
     """Train on order lines (customers x parts, threshold 25); return the loss history."""
     from rankfold.plans.fit import fit
     ratings = purchases_as_ratings(read_table(spark, folder, "lineitem"),
@@ -373,7 +373,7 @@ def fit_purchases_model(spark, folder, steps: int = JOB_STEPS, batch_size: int =
     return result.history
 
 
-def resume_training(spark, folder, steps: int = JOB_STEPS):
+def resume_training(spark, folder, steps: int = WORKLOAD_STEPS):
     """Stop a run half way, resume it from its snapshot, return the full loss history."""
     p = _prepared(spark, folder)
     cfg = CONFIG.with_(steps=steps, seed=SEED)
@@ -384,7 +384,7 @@ def resume_training(spark, folder, steps: int = JOB_STEPS):
     return result.history
 
 
-def warm_start_fit(spark, folder, steps: int = JOB_STEPS):
+def warm_start_fit(spark, folder, steps: int = CONFIG.steps):
     """Retrain on the ratings starting from the saved vectors where they are valid."""
     from rankfold.plans.fit import warm_start_fit as warm
     cfg = CONFIG.with_(steps=steps, seed=SEED)

@@ -3,9 +3,9 @@
 State lives in one factor table (entity, id, v, b). After every step the new table is written as a
 Parquet snapshot under the run folder and read back, so the plan of step s never contains step
 s - 1 (flat cost per step), an executor loss re-reads files instead of replaying steps, and a stopped
-run can resume. A small progress file, rewritten atomically after each finished step, records the
-step number, its snapshot and the loss rows; a stop in the middle of a step leaves the previous
-step's snapshot and progress untouched.
+run can resume. A small progress file per finished step records its snapshot and its loss row; a
+stop in the middle of a step leaves those of the previous steps untouched, and every attempt writes
+to folders of its own, so what a stopped one left behind is in nobody's way.
 
 Batches of many steps (all of them for typical runs) are drawn by one distributed sampling job, so
 the interaction table is joined once rather than once per step. Sampling is a
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
@@ -69,8 +70,8 @@ def loss_history(spark: SparkSession, losses: list) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in losses], LOSS_SCHEMA)
 
 
-def _snapshot_path(run_dir: str, step: int, kind: str = "base") -> str:
-    return f"{run_dir}/factors/{kind}-step={step:08d}"
+def _snapshot_path(run_dir: str, step: int, attempt: str, kind: str = "base") -> str:
+    return f"{run_dir}/factors/{kind}-step={step:08d}-{attempt}"
 
 
 def _write_factors(factors: DataFrame, path: str) -> DataFrame:
@@ -110,7 +111,7 @@ class FactorState:
 
 def _gather(spark: SparkSession, state: FactorState, ids: DataFrame, max_ids: int) -> DataFrame:
     """Current factor rows of the given ids: one scan of the base, filtered by a broadcast id list."""
-    keys = broadcast_if_bounded(ids, max_ids, 24)
+    keys = broadcast_if_bounded(ids, max_ids, 64)
     base = read_factors(spark, state.base).join(keys, on=["entity", "id"], how="left_semi")
     if state.delta is None:
         return base
@@ -143,17 +144,20 @@ def _loss_of(bag: DataFrame, gathered: DataFrame, cfg: RankConfig, bag_size: int
     return [step, r["ranking_loss"], r["penalty"], r["loss"]]
 
 
-def _save_progress(spark, run_dir, step, state: FactorState, losses, cfg, extra):
-    doc = {"step": step, "state": state.paths(), "losses": losses, "config": asdict(cfg)}
+def _save_progress(spark, run_dir, step, state: FactorState, loss, cfg, extra):
+    doc = {"step": step, "state": state.paths(), "loss": loss, "config": asdict(cfg)}
     doc.update(extra)
-    fs.write_text(spark, f"{run_dir}/progress.json", json.dumps(doc))
+    fs.write_text(spark, f"{run_dir}/progress/step-{step:08d}.json", json.dumps(doc))
 
 
 def read_progress(spark: SparkSession, run_dir: str) -> dict | None:
-    path = f"{run_dir}/progress.json"
-    if not fs.exists(spark, path):
+    """The last finished step's progress, with the loss rows of all steps up to it."""
+    newest = fs.newest(spark, f"{run_dir}/progress", "step-")
+    if newest is None:
         return None
-    return json.loads(fs.read_text(spark, path))
+    rows = spark.read.schema("step long, loss array<double>").json(f"{run_dir}/progress").orderBy("step")
+    losses = [[int(r["step"]), *r["loss"][1:]] for r in rows.collect()]
+    return json.loads(fs.read_text(spark, newest)) | {"losses": losses}
 
 
 class _Batches:
@@ -198,6 +202,7 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
     if cfg.steps > 0 and (acceptance is None or acceptance <= 0):
         raise SamplingError("no valid negative exists: every user has rated every movie")
     extra = {"bag": f"{run_dir}/bag", "bag_size": bag_size}
+    attempt = uuid.uuid4().hex[:8]
     made: dict[str, list[str]] = {"base": [], "delta": []}
     cached: list[DataFrame] = []
     timings = {"step_seconds": [], "sample_seconds": 0.0}
@@ -245,12 +250,12 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
             return _loss_of(bag, gather_after(step, state), cfg, bag_size, step, id_bound)
 
     if _resume is None:
-        first = _snapshot_path(run_dir, 0)
+        first = _snapshot_path(run_dir, 0, attempt)
         _write_factors(combine_factors(user_factors, item_factors), first)
         own("base", first)
         state = FactorState(first, None, 0)
         losses = [loss_now(state, 0)]
-        _save_progress(spark, run_dir, 0, state, losses, cfg, extra)
+        _save_progress(spark, run_dir, 0, state, losses[-1], cfg, extra)
         done = 0
     else:
         state = FactorState(**_resume["state"])
@@ -265,7 +270,7 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
         if compact_every == 1 and state.delta is None:
             base = read_factors(spark, state.base)
             updates = step_updates(batch, base, cfg, cfg.batch_size, whole)
-            path = _snapshot_path(run_dir, s)
+            path = _snapshot_path(run_dir, s, attempt)
             _write_factors(apply_updates(base, updates, cfg.k, 3 * cfg.batch_size), path)
             own("base", path)
             state = FactorState(path, None, 0)
@@ -280,17 +285,17 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
                 old = read_factors(spark, state.delta).join(upd, on=["entity", "id"], how="left_anti")
                 changed = old.unionByName(changed)
             if s % compact_every == 0 or s == cfg.steps:
-                path = _snapshot_path(run_dir, s)
+                path = _snapshot_path(run_dir, s, attempt)
                 _write_factors(_fold(read_factors(spark, state.base), changed, delta_rows), path)
                 own("base", path)
                 state = FactorState(path, None, 0)
             else:
-                path = _snapshot_path(run_dir, s, "delta")
+                path = _snapshot_path(run_dir, s, attempt, "delta")
                 _write_factors(changed, path)
                 own("delta", path)
                 state = FactorState(state.base, path, delta_rows)
         losses.append(loss_now(state, s))
-        _save_progress(spark, run_dir, s, state, losses, cfg, extra)
+        _save_progress(spark, run_dir, s, state, losses[-1], cfg, extra)
         timings["step_seconds"].append(time.time() - t1)
 
     while cached:

@@ -3,9 +3,10 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from rankfold.operators.upsert import LatestTable
+from rankfold.operators.upsert import LatestTable, latest_with_time
 from rankfold.sources.checked import RATINGS_SCHEMA
 from rankfold.streaming import ratings as RS
 from rankfold.streaming import scoring as SC
@@ -64,6 +65,24 @@ def test_upsert_stream_is_idempotent(spark):
     assert {(r[0], r[1]): r[2] for r in once}[("u1", "m1")] == 3.0
 
 
+def test_streams_with_their_own_checkpoints_feed_one_table(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    table = LatestTable(spark, f"{base}/table")
+    table.initialise(spark.createDataFrame([], RATINGS_SCHEMA))
+    for name, rows in (("a", ROWS_A), ("b", ROWS_B)):
+        spark.createDataFrame(rows, RATINGS_SCHEMA).coalesce(1).write.parquet(f"{base}/{name}")
+        RS.upsert_stream(RS.rating_events(spark, f"{base}/{name}"), table, f"{base}/ck-{name}").awaitTermination()
+    want = latest_with_time(spark.createDataFrame(ROWS_A + ROWS_B, RATINGS_SCHEMA))
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, want.collect()))
+
+
+def test_lost_state_is_an_error_and_not_an_empty_table(spark):
+    base = tempfile.mkdtemp(prefix="latest-table-")
+    spark.createDataFrame(ROWS_A, RATINGS_SCHEMA).write.parquet(f"{base}/delta-00000002-x")
+    with pytest.raises(IOError):
+        LatestTable(spark, base).read()
+
+
 def test_request_stream_emits_each_request_once(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
     users = spark.createDataFrame([("u1", [1.0, 0.0])], "user_id string, v array<double>")
@@ -84,12 +103,12 @@ def test_latest_table_deltas_and_compaction(spark):
     base = tempfile.mkdtemp(prefix="latest-table-")
     table = LatestTable(spark, f"{base}/t", compact_every=2)
     table.initialise(spark.createDataFrame(ROWS_A, RATINGS_SCHEMA))
-    c1 = table.merge(spark.createDataFrame(ROWS_B, RATINGS_SCHEMA), batch_id=0)
+    c1 = table.merge(spark.createDataFrame(ROWS_B, RATINGS_SCHEMA))
     assert (c1["inserted"], c1["updated"], c1["dropped_null_key"]) == (1, 1, 0)
     assert len(table.state()["deltas"]) == 1
-    c2 = table.merge(spark.createDataFrame(ROWS_B, RATINGS_SCHEMA), batch_id=1)
+    c2 = table.merge(spark.createDataFrame(ROWS_B, RATINGS_SCHEMA))
     assert (c2["inserted"], c2["updated"]) == (0, 0)
-    assert table.state()["deltas"] == [] and table.last_batch() == 1
+    assert table.state()["deltas"] == []
     got = {(r[0], r[1]): (r[2], r[3]) for r in table.read().collect()}
     assert got[("u1", "m1")] == (3.0, _t(5)) and got[("u1", "m2")] == (9.0, _t(7))
     assert len(got) == 4

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,7 +13,7 @@ from rankfold.operators import factors as FA
 from rankfold.operators import gradients as G
 from rankfold.operators.indexing import dense_index
 from rankfold.plans import training as TR
-from rankfold.plans.fit import fit
+from rankfold.plans.fit import fit, warm_start_fit
 from rankfold.plans.prepare import prepare_interactions
 from rankfold.sources import sinks
 
@@ -104,7 +105,51 @@ def test_save_twice_keeps_only_second_model(spark):
     back = {r["key"]: r["v"] for r in sinks.read_saved_model(spark, path).where("output = 'user_factors'").collect()}
     want = {r["user_id"]: r["v"] for r in FA.decode_user_factors(uf2, p.user_index).collect()}
     assert back == want
-    assert any(n.startswith(".model-replaced-") for n in os.listdir(root))
+    assert os.listdir(root) == ["model"]
+
+
+def test_failed_swap_keeps_the_earlier_model(spark, monkeypatch):
+    p = prepare_interactions(small(spark), 1)
+    uf, itf = FA.init_user_factors(p.user_index, 3, 1), FA.init_item_factors(p.item_index, 3, 1)
+    root = tempfile.mkdtemp(prefix="model-test-")
+    path = sinks.save_model(uf, itf, p.user_index, p.item_index, root)
+    before = sorted(map(str, sinks.read_saved_model(spark, path).collect()))
+    rename = sinks.fs.rename
+
+    def stop_at_the_new_model(session, src, dst):
+        if "staging" in src:
+            raise IOError("stopped")
+        rename(session, src, dst)
+    monkeypatch.setattr(sinks.fs, "rename", stop_at_the_new_model)
+    with pytest.raises(IOError):
+        sinks.save_model(FA.init_user_factors(p.user_index, 3, 2), itf, p.user_index, p.item_index, root)
+    assert sorted(map(str, sinks.read_saved_model(spark, path).collect())) == before
+
+
+def test_resume_after_a_stop_within_a_step(spark):
+    """What a stopped step wrote, a half or a whole snapshot or half a progress file, is in nobody's way."""
+    p = prepare_interactions(small(spark), 1)
+    cfg = RankConfig(k=3, steps=3, batch_size=4, seed=5)
+    uf, itf, bag, run_dir = TR.start_run(p, cfg)
+    whole = TR.train(p, uf, itf, bag, cfg, f"{run_dir}/whole")
+    TR.train(p, uf, itf, bag, cfg, run_dir, stop_after=1)
+    local = run_dir.removeprefix("file:")
+    done = next(x for x in os.listdir(f"{local}/factors") if "step=00000001" in x)
+    shutil.copytree(f"{local}/factors/{done}", f"{local}/factors/{done.replace('step=00000001', 'step=00000002')}")
+    os.makedirs(f"{local}/factors/base-step=00000002/_temporary/0")
+    with open(f"{local}/progress/.step-00000002.json.inprogress", "w") as half:
+        half.write('{"step": 2, "lo')
+    assert TR.resume(p, cfg, run_dir).losses == whole.losses
+
+
+def test_warm_start_without_steps_keeps_saved_vectors(spark):
+    users = spark.createDataFrame([("u1", [1.0, 2.0, 3.0]), ("nobody", [9.0, 9.0, 9.0])],
+                                  "user_id string, v array<double>")
+    items = spark.createDataFrame([("m1", [4.0, 5.0, 6.0], 0.5)], "movie_id string, v array<double>, b double")
+    result = warm_start_fit(small(spark), users, items, RankConfig(k=3, steps=0, batch_size=4))
+    assert [1.0, 2.0, 3.0] in [r["v"] for r in result.user_factors.collect()]
+    assert ([4.0, 5.0, 6.0], 0.5) in [(r["v"], r["b"]) for r in result.item_factors.collect()]
+    assert [9.0, 9.0, 9.0] not in [r["v"] for r in result.user_factors.collect()]
 
 
 def test_export_round_trips_doubles(spark):
