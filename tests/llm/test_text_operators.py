@@ -112,9 +112,8 @@ def test_packing_keeps_every_token_once(spark, corpus):
         rows = rows.sort_values("offset")
         ends = rows["offset"] + rows["length"]
         assert rows["offset"].tolist() == [0, *ends[:-1]] and ends.max() <= 512
-    # Each of the small parts may end in one sequence that is not full.
-    parts = (packed["sequence_id"] // 2 ** 32).nunique()
-    assert packed["sequence_id"].nunique() <= 1.01 * packed["length"].sum() / 512 + parts
+    bounds = packed.groupby(packed["sequence_id"] // 2 ** 32)["bound"].first()
+    assert bounds.sum() <= packed["sequence_id"].nunique() <= 1.02 * bounds.sum()
 
 
 def test_lower_bound_never_exceeds_a_packing():
