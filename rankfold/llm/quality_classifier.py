@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,27 +62,26 @@ def metadata_view(docs: DataFrame, columns: list[str]) -> Column:
 class View:
     """Logistic regression on the presence of features, with a calibrated output."""
 
-    def __init__(self, features: list, min_documents: int = 5):
-        flat = np.concatenate([np.asarray(x, np.int64) for x in features])
-        self.names, place, count = np.unique(flat, return_inverse=True, return_counts=True)
-        rows = np.repeat(np.arange(len(features)), [len(x) for x in features])
-        common = count >= min_documents
-        renumbered = np.cumsum(common) - 1
-        self.names, used = self.names[common], common[place]
-        self.rows, self.cols = rows[used], renumbered[place[used]]
-        self.size = len(features)
-        self.weights, self.bias, self.scale, self.shift = np.zeros(len(self.names)), 0.0, 1.0, 0.0
+    def __init__(self, features: pa.ListArray, min_documents: int = 5):
+        flat = features.flatten().to_numpy()
+        names, count = np.unique(flat, return_counts=True)
+        self.names, self.size = names[count >= min_documents], len(features)
+        lengths = np.diff(features.offsets.to_numpy())
+        used = np.isin(flat, self.names)
+        self.rows = np.repeat(np.arange(self.size, dtype=np.int32), lengths)[used]
+        self.cols = np.searchsorted(self.names, flat[used]).astype(np.int32)
+        self.weights, self.bias = np.zeros(len(self.names)), 0.0
 
     def scores(self) -> np.ndarray:
         return self.bias + np.bincount(self.rows, self.weights[self.cols], self.size)
 
     def fit(self, target: np.ndarray, steps: int = 120, penalty: float = 2e-4) -> None:
-        """Learn from the rows whose target is not NaN."""
+        """Learn from the rows whose target is not NaN, going on from the weights so far."""
         known = ~np.isnan(target)
         picked = known[self.rows]
         rows, cols = self.rows[picked], self.cols[picked]
         goal, n = np.where(known, target, 0), max(1, known.sum())
-        w, b = np.zeros(len(self.names)), 0.0
+        w, b = self.weights, self.bias
         mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
         for step in range(1, steps + 1):
             p = 1 / (1 + np.exp(-(b + np.bincount(rows, w[cols], self.size))))
@@ -113,7 +113,7 @@ class QualityModel:
     bias: float
 
 
-def fit_by_cotraining(text: list, metadata: list, labels: np.ndarray, rounds: int = 4,
+def fit_by_cotraining(text: pa.ListArray, metadata: pa.ListArray, labels: np.ndarray, rounds: int = 4,
                       sure: float = 0.97) -> QualityModel:
     """Train both views; ``labels`` holds 1, 0 or NaN for unlabelled rows.
 
@@ -127,10 +127,10 @@ def fit_by_cotraining(text: list, metadata: list, labels: np.ndarray, rounds: in
     given[held] = np.nan
     open_rows = np.isnan(labels)
     targets = [given.copy(), given.copy()]
-    for _ in range(rounds):
+    for turn in range(rounds):
         found = []
         for view, target in zip(views, targets):
-            view.fit(target)
+            view.fit(target, 40 if turn else 120)
             score = view.scores()
             scale, shift = fit_logistic(score[held, None], labels[held])
             found.append(1 / (1 + np.exp(-np.clip(scale * score + shift, -30, 30))))
@@ -165,11 +165,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
         parts.append(part.where(F.col("_place") < share))
     sample = reduce(DataFrame.unionAll, parts).select(
         text_view(F.col("_text")).alias("text"), "metadata", "_good", "_place"
-    ).toPandas().sort_values("_place")
-    good = sample["_good"].to_numpy(float)
+    ).toArrow()  # features stay packed numbers on the driver
+    sample = sample.take(np.argsort(sample["_place"].to_numpy()))
+    good = sample["_good"].cast("double").to_numpy().astype(float)
     if len(np.unique(good[~np.isnan(good)][::4])) < 2:
         return None
-    return fit_by_cotraining(sample["text"].tolist(), sample["metadata"].tolist(), good)
+    text_rows, metadata_rows = (sample[c].combine_chunks() for c in ("text", "metadata"))
+    return fit_by_cotraining(text_rows, metadata_rows, good)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text",
