@@ -25,7 +25,7 @@ TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
 
 def text_features(text: str) -> list[int]:
-    """Hashes of the distinct words and marks of a whole text, and of its style.
+    """31-bit hashes of the distinct words and marks of a whole text, and of its style.
 
     Style is the share of tokens that are marks, upper-case or repeat the one before, and the share
     of different tokens, each in tenths.
@@ -38,12 +38,12 @@ def text_features(text: str) -> list[int]:
     repeats = sum(a == b for a, b in zip(tokens, tokens[1:]))
     style = [f"{name} {10 * count // n}" for name, count in
              (("upper", upper), ("marks", marks), ("repeats", repeats))]
-    return list({crc32(x.encode()) for x in {y.lower() for y in distinct}}.union(
-        crc32(x.encode()) for x in style))
+    return list({crc32(x.encode()) >> 1 for x in {y.lower() for y in distinct}}.union(
+        crc32(x.encode()) >> 1 for x in style))
 
 
 def text_view(text: Column) -> Column:
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([text_features(x) for x in texts.fillna("")], dtype=object)
@@ -55,8 +55,9 @@ def metadata_view(docs: DataFrame, columns: list[str]) -> Column:
     numbers = {name for name, kind in docs.dtypes if kind in ("int", "bigint", "double", "float")}
     values = [F.floor(2 * F.log2(F.greatest(F.col(c), F.lit(0)) + 1)) if c in numbers else F.col(c)
               for c in columns]
-    return F.array(*[F.crc32(F.concat_ws(" ", F.lit(c), F.coalesce(v.cast("string"), F.lit("null"))))
-                     for c, v in zip(columns, values)])
+    named = [F.concat_ws(" ", F.lit(c), F.coalesce(v.cast("string"), F.lit("null")))
+             for c, v in zip(columns, values)]
+    return F.array(*[F.shiftright(F.crc32(x), 1).cast("int") for x in named])
 
 
 class View:
@@ -196,7 +197,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
 
         columns = [c for c in metadata if c in docs.columns]
         weights = F.create_map(*[F.lit(x) for pair in model.metadata.items() for x in pair]
-                               ) if model.metadata else F.lit(None).cast("map<bigint,double>")
+                               ) if model.metadata else F.lit(None).cast("map<int,double>")
         of_metadata = F.aggregate(metadata_view(docs, columns), F.lit(0.0),
                                   lambda a, x: a + F.coalesce(F.try_element_at(weights, x), F.lit(0.0)))
         score = 1 / (1 + F.exp(-(F.lit(model.bias) + text_score(F.col(text)) + of_metadata)))
