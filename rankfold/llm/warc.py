@@ -151,5 +151,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                              page(head.get("WARC-Refers-To"))))
             yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type",
                                               "refers_to"]).astype({"page_id": "Int64", "refers_to": "Int64"})
-    # An archive per task at most, so that reading spreads as widely as writing did.
-    return archives.repartition("path").mapInPandas(read, READ)
+    # The list is short but the archives are not: about one per task.
+    return archives.repartition(max(1, archives.count()), "path").mapInPandas(read, READ)
