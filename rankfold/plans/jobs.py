@@ -478,10 +478,14 @@ def score_requests_with_model(spark, folder):
 
 
 def evaluate_saved_model(spark, folder):
-    """AUC per user of the saved model: rated movies against never-rated ones."""
-    from rankfold.operators.serving import per_user_auc, rated_pairs
+    """AUC per user of the saved model: rated movies against never-rated ones.
+
+    The mean over all users is written as a table beside the result.
+    """
+    from rankfold.operators.serving import evaluate_model, rated_pairs
     users, items = _model(spark, folder)
-    return per_user_auc(users, items, rated_pairs(_ratings(spark, folder)), CONFIG.k)
+    return evaluate_model(users, items, rated_pairs(_ratings(spark, folder)),
+                          new_run_dir(spark, "model_evaluation"), CONFIG.k)
 
 
 def recommend_top_items(spark, folder):

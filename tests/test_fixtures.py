@@ -153,7 +153,7 @@ def test_keyed_randomness_ignores_partitioning(spark):
 
 
 def test_blocked_scoring_matches_brute_force(spark):
-    """Small blocks, chunks and broadcast limit force several work items and broadcast groups."""
+    """Small blocks, chunks and pieces force a grid of several cells."""
     import itertools
     from rankfold.operators import serving as SV
     users = spark.createDataFrame([(f"u{a}", [float((a * 3) % 5) / 4, float(a % 3) / 2]) for a in range(7)],
@@ -162,12 +162,9 @@ def test_blocked_scoring_matches_brute_force(spark):
                                    for b in range(11)], "movie_id string, v array<double>, b double")
     rated = spark.createDataFrame([(f"u{a}", f"m{b:02d}") for a, b in itertools.product(range(7), range(11))
                                    if (a + 2 * b) % 5 == 0], "user_id string, movie_id string")
-    limit = 2 * 4 * (96 + 8 * 2)
-    top = SV.recommend_top_items(users, items, rated, n=3, k=2, block_size=4, chunk_size=2,
-                                 broadcast_limit=limit).collect()
+    top = SV.recommend_top_items(users, items, rated, n=3, k=2, block_size=4, chunk_size=2).collect()
     auc = {r["user_id"]: r["auc"] for r in SV.per_user_auc(users, items, rated, k=2, block_size=4,
-                                                          chunk_size=2, piece_size=2,
-                                                          broadcast_limit=limit).collect()}
+                                                          chunk_size=2, piece_size=2).collect()}
     uv = {r[0]: r[1] for r in users.collect()}
     iv = {r[0]: (r[1], r[2]) for r in items.collect()}
     seen = {(r[0], r[1]) for r in rated.collect()}
@@ -184,3 +181,25 @@ def test_blocked_scoring_matches_brute_force(spark):
             assert auc[u] == pytest.approx(want, abs=1e-12)
         else:
             assert u not in auc
+
+
+def test_mean_auc_is_reported_beside_the_users(spark, tmp_path):
+    """u0 orders all three of its pairs right; u1 has one right, one tied and one wrong."""
+    from rankfold.operators import serving as SV
+    users = spark.createDataFrame([("u0", [1.0]), ("u1", [0.0])], "user_id string, v array<double>")
+    items = spark.createDataFrame([("a", [9.0], 1.0), ("b", [1.0], 0.0), ("c", [2.0], 1.0), ("d", [3.0], 2.0)],
+                                  "movie_id string, v array<double>, b double")
+    rated = spark.createDataFrame([("u0", "a"), ("u1", "a")], "user_id string, movie_id string")
+    per_user = SV.evaluate_model(users, items, rated, f"{tmp_path}/evaluation", k=1)
+    assert {r["user_id"]: r["auc"] for r in per_user.collect()} == {"u0": 1.0, "u1": 0.5}
+    assert spark.read.parquet(f"{tmp_path}/evaluation/summary").collect() == [(2, 0.75)]
+
+
+def test_best_unseen_keeps_infinite_scores_and_breaks_ties_to_the_left():
+    import numpy as np
+    from rankfold.operators.serving import best_unseen
+    inf = np.inf
+    scores = np.array([[1.0, inf, 2.0, 2.0], [-inf, 5.0, -inf, 0.0], [3.0, 3.0, 3.0, 3.0]])
+    seen = np.array([[0, 0, 0, 0], [0, 1, 0, 0], [1, 1, 1, 0]], bool)
+    a, m = best_unseen(scores, seen, 2)
+    assert list(zip(a.tolist(), m.tolist())) == [(0, 1), (0, 2), (1, 3), (1, 0), (2, 3)]
