@@ -406,9 +406,14 @@ def upsert_latest_ratings(spark, folder):
 
 
 def load_ratings_checked(spark, folder):
-    """Rating rows read with the declared schema, each marked 'ok' or 'null_key'."""
+    """Rating rows read with the declared schema, each marked 'ok' or 'null_key'.
+
+    The number of rows per status is written as a table beside them.
+    """
     from rankfold.sources.checked import load_ratings_checked as load
-    result = load(spark, f"{folder.rstrip('/')}/ratings.parquet", new_run_dir(spark, "ratings_checked"))
+    out = new_run_dir(spark, "ratings_checked")
+    result = load(spark, f"{folder.rstrip('/')}/ratings.parquet", f"{out}/rows")
+    sinks.write_figures(spark, result.counts, f"{out}/counts")
     return result.rows
 
 
@@ -495,11 +500,11 @@ def recommend_top_items(spark, folder):
     return top(users, items, rated_pairs(_ratings(spark, folder)), 10, CONFIG.k)
 
 
-def tune_hyperparameters(spark, folder, steps: int = 5):
-    """Compare (k, learning rate) candidates by held-out ranking accuracy on the ratings."""
+def tune_hyperparameters(spark, folder, steps: int = 5, batch_size: int = 10_000):
+    """Compare vector lengths, learning rates and regularizations by held-out ranking accuracy."""
     from rankfold.plans.tune import tune
-    base = CONFIG.with_(steps=steps, seed=SEED)
-    return tune(_ratings(spark, folder), base, ks=(8, 25), learning_rates=(0.05, 0.5))
+    base = CONFIG.with_(steps=steps, batch_size=batch_size, seed=SEED)
+    return tune(_ratings(spark, folder), base, ks=(8, 25), learning_rates=(0.05, 0.5), reg_scales=(0.1, 1.0))
 
 
 def popularity_baseline_accuracy(spark, folder):

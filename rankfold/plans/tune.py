@@ -2,12 +2,13 @@
 
 The latest ratings are split by a keyed hash of the (user, movie) pair into a training part and a
 held-out part. Every candidate trains on the training part from the same starting seed and is
-scored on the same held-out triples: a held-out rated movie against a movie the user rated in
+scored on the same held-out triples: each held-out rated movie against a movie the user rated in
 neither part. Candidates are ranked by held-out accuracy (share of triples ordered correctly).
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -15,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankfold.config import RankConfig
-from rankfold.functions.random import keyed_uniform
+from rankfold.functions.random import keyed_choice, keyed_uniform
 from rankfold.operators.factors import init_item_factors, init_user_factors
 from rankfold.operators.gradients import evaluation_loss, ranking_accuracy
 from rankfold.operators.indexing import dense_index
 from rankfold.operators.prepare import latest_ratings, select_ratings
-from rankfold.operators.sampling import sample_batches
 from rankfold.plans import training as TR
 from rankfold.plans.prepare import prepare_interactions
-from rankfold.session import new_run_dir
+from rankfold.session import materialize, new_run_dir
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("k", T.LongType()), T.StructField("learning_rate", T.DoubleType()),
@@ -32,9 +32,6 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("heldout_accuracy", T.DoubleType()), T.StructField("rank", T.LongType()),
 ])
 
-HELDOUT_STEP = -2
-
-
 def split_ratings(ratings: DataFrame, holdout: float, seed: int,
                   user_col: str = "user_id", item_col: str = "movie_id"):
     """(train ratings, held-out latest pairs): a pair is held out when its keyed draw < holdout."""
@@ -46,8 +43,29 @@ def split_ratings(ratings: DataFrame, holdout: float, seed: int,
     return train, held
 
 
+def heldout_triples(held: DataFrame, seen: DataFrame, n_items: int, seed: int, folder: str,
+                    draws: int = 20) -> DataFrame:
+    """(n, u, i, j): every pair of ``held`` (e, u, i) with a movie j that its user has not rated.
+
+    ``seen`` holds all rated pairs (u, i) once. A pair whose draw is a rated movie draws again; only
+    users who rated nearly every movie can still lack one after ``draws`` draws, and such pairs are
+    left out.
+    """
+    known = seen.select("u", F.col("i").alias("j"), F.lit(True).alias("known"))
+    open_pairs, parts = held.select("e", "u", "i"), []
+    for turn in range(draws):
+        j = keyed_choice(seed, "heldout", F.lit(turn), F.col("e"), n_items)
+        drawn = materialize(open_pairs.withColumn("j", j).join(known, on=["u", "j"], how="left"),
+                            f"{folder}/draw={turn}")
+        parts.append(drawn.where("known is null").select(F.col("e").alias("n"), "u", "i", "j"))
+        open_pairs = drawn.where("known").select("e", "u", "i")
+        if open_pairs.isEmpty():
+            break
+    return reduce(DataFrame.unionAll, parts)
+
+
 def tune(ratings: DataFrame, base: RankConfig, ks=(8, 25), learning_rates=(0.05, 0.5),
-         reg_scales=(1.0,), holdout: float = 0.1, heldout_size: int = 2000,
+         reg_scales=(1.0,), holdout: float = 0.1,
          user_col: str = "user_id", item_col: str = "movie_id") -> DataFrame:
     """Train every (k, learning rate, regularization scale) candidate; one result row each."""
     spark = ratings.sparkSession
@@ -60,10 +78,7 @@ def tune(ratings: DataFrame, base: RankConfig, ks=(8, 25), learning_rates=(0.05,
     held_pairs = held.join(uid, on=user_col).join(iid, on=item_col).select("u", "i")
     held_ix = dense_index(held_pairs, ["u", "i"], "e", f"{run_dir}/heldout")
     seen = prepared.interactions.select("u", "i").unionByName(held_ix.df.select("u", "i"))
-    acc = TR.acceptance_rate(prepared)
-    triples = sample_batches(held_ix.df, held_ix.count, prepared.n_items, [HELDOUT_STEP],
-                             heldout_size, base.seed, acc, f"{run_dir}/heldout_triples",
-                             seen=seen).select("n", "u", "i", "j")
+    triples = heldout_triples(held_ix.df, seen, prepared.n_items, base.seed, f"{run_dir}/heldout_triples")
     rows = []
     for k, lr, scale in product(ks, learning_rates, reg_scales):
         cfg = base.with_(k=k, learning_rate=lr, user_reg=base.user_reg * scale,
@@ -73,8 +88,8 @@ def tune(ratings: DataFrame, base: RankConfig, ks=(8, 25), learning_rates=(0.05,
         itf = init_item_factors(prepared.item_index, k, base.seed)
         uf, itf, bag, rd = TR.start_run(prepared, cfg, f"{run_dir}/k={k}-lr={lr}-reg={scale}", uf, itf)
         result = TR.train(prepared, uf, itf, bag, cfg, rd)
-        h_loss = evaluation_loss(triples, result.user_factors, result.item_factors, cfg, heldout_size).first()
-        h_acc = ranking_accuracy(triples, result.user_factors, result.item_factors, k, heldout_size).first()
+        h_loss = evaluation_loss(triples, result.user_factors, result.item_factors, cfg, held_ix.count).first()
+        h_acc = ranking_accuracy(triples, result.user_factors, result.item_factors, k, held_ix.count).first()
         rows.append((k, float(lr), float(scale), cfg.steps, float(result.losses[-1][3]),
                      float(h_loss["loss"]), float(h_acc["accuracy"] or 0.0)))
     order = sorted(range(len(rows)), key=lambda r: (-rows[r][6], rows[r][5]))

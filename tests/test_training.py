@@ -204,3 +204,30 @@ def test_resume_inside_delta_steps(spark):
     assert a.losses == b.losses
     ua = {r["id"]: r["v"] for r in a.user_factors.collect()}
     assert ua == {r["id"]: r["v"] for r in b.user_factors.collect()}
+
+
+def test_heldout_triples_cover_every_pair_with_an_unrated_movie(spark, tmp_path):
+    """u1 has rated 5 of 6 movies, so most of its draws are repeated; u3 has rated all and drops out."""
+    from rankfold.plans.tune import heldout_triples
+    seen = [(1, i) for i in range(1, 6)] + [(2, 1), (2, 2)] + [(3, i) for i in range(1, 7)]
+    held = [(1, 1, 1), (2, 1, 4), (3, 2, 2), (4, 3, 6)]
+    found = heldout_triples(spark.createDataFrame(held, "e long, u long, i long"),
+                            spark.createDataFrame(seen, "u long, i long"), 6, 5, f"{tmp_path}/triples",
+                            draws=60).collect()
+    assert sorted(r["n"] for r in found) == [1, 2, 3]
+    assert all((r["u"], r["j"]) not in seen for r in found)
+    assert {(r["n"], r["u"], r["i"]) for r in found} == set(held[:3])
+
+
+def test_tuning_ranks_every_candidate_by_held_out_accuracy(spark):
+    from rankfold.plans.tune import tune
+    rows = tune(small(spark), RankConfig(batch_size=40, steps=2, seed=9, support_threshold=1), ks=(2,),
+                learning_rates=(0.1,), reg_scales=(0.1, 1.0), holdout=0.3).collect()
+    assert [r["reg_scale"] for r in rows] == [0.1, 1.0] and sorted(r["rank"] for r in rows) == [1, 2]
+    best = min(rows, key=lambda r: r["rank"])
+    assert best["heldout_accuracy"] == max(r["heldout_accuracy"] for r in rows)
+
+
+def test_figures_are_written_as_a_table(spark, tmp_path):
+    sinks.write_figures(spark, {"ok": 3, "seconds": 0.5}, f"{tmp_path}/figures")
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/figures").collect()} == {("ok", 3.0), ("seconds", 0.5)}
