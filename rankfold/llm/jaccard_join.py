@@ -87,8 +87,8 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         np.add.at(sums, block, grams)
         found = mix(mix(sums + ODD[0] * np.arange(blocks, dtype=np.uint64)) + np.uint64(k))
         # At least blocks - differ blocks are equal; with fewer small ones, a larger one is.
-        large = filled >= SMALL
-        keys.append(found[large] if (~large).sum() < blocks - differ else found)
+        least = next(x for x in range(SMALL, -1, -1) if (filled < x).sum() < blocks - differ)
+        keys.append(found[filled >= least])
     return np.concatenate(keys)
 
 

@@ -8,9 +8,10 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from rankfold.llm.chat_format import format_conversations, headed_turns, read_turns, render_by_turns, unescape
 from rankfold.llm.components import connected_components
-from rankfold.llm.jaccard_join import ngram_jaccard_components
+from rankfold.llm.jaccard_join import block_keys, ngram_jaccard_components
 from rankfold.llm.near_vectors import near_vector_components
 from rankfold.llm.warc import make_archive, read_archive, read_archives, write_archives
 
@@ -64,6 +65,22 @@ def test_jaccard_join_equals_all_pairs(spark, grams_per_task):
     assert ngram_jaccard_components(docs.limit(0)).isEmpty()
 
 
+def test_corpus_keeps_one_of_documents_with_a_changed_word_in_fifty(spark):
+    words = [f"w{k}" for k in range(500)]
+    changed = [f"n{k}" if k % 50 == 25 else x for k, x in enumerate(words)]
+    other = [f"z{k}" for k in range(500)]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate([words, changed, other])],
+                                 "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in keep_one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unrelated_sets_rarely_share_a_block(percent):
+    rng = np.random.default_rng(6)
+    keys = [block_keys(rng.integers(0, 2 ** 63, 300).astype(np.uint64), percent) for _ in range(200)]
+    assert len(np.unique(np.concatenate(keys))) == sum(len(np.unique(x)) for x in keys)
+
+
 @pytest.mark.parametrize("shard_rows", [8192, 60])
 def test_near_vectors_find_nearly_all_links(spark, shard_rows):
     rng = np.random.default_rng(3)
