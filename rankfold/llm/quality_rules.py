@@ -37,23 +37,20 @@ def text_statistics(text: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
-                      min_documents: int = 10, host_share: float = 0.005,
-                      max_line_chars: int = 240) -> DataFrame:
+                      min_documents: int = 10, host_share: float = 0.005) -> DataFrame:
     """The boilerplate lines of every text: ``(_host, _text, _lines, _removed)``, a row per text.
 
     A line is boilerplate when more than ``min_documents`` documents and more than ``host_share``
     of the documents of its host hold it. Documents with the same text count once, so copies of
-    one document do not turn its own lines into boilerplate. Lines of more than
-    ``max_line_chars`` characters are paragraphs and never count. ``_lines`` holds the hashes of
+    one document do not turn its own lines into boilerplate. ``_lines`` holds the hashes of
     the boilerplate lines, ``_removed`` the number of characters in them, a repeated line counted
     once. A null host is a host of its own. Host and text are named by their hashes.
     """
     host_key, text_key = F.xxhash64(F.col(host)), F.xxhash64(F.col(text))
-    short = F.filter(plain_lines(F.col(text)),
-                     lambda x: (F.length(x) <= max_line_chars) & x.rlike(NOT_BLANK))
+    worded = F.filter(plain_lines(F.col(text)), lambda x: x.rlike(NOT_BLANK))
     lines = docs.select(
         host_key.alias("_host"), text_key.alias("_text"),
-        F.explode(F.transform(F.array_distinct(short), lambda x: F.struct(
+        F.explode(F.transform(F.array_distinct(worded), lambda x: F.struct(
             F.xxhash64(x).alias("line"), F.length(x).alias("chars")))).alias("x"))
     # One row per host, text and line: copies fold together before anything is counted.
     held = lines.groupBy("_host", F.col("x.line").alias("_line"), "_text").agg(

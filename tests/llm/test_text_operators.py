@@ -68,6 +68,16 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert not any(rows[i]["kept"] for i in range(45, 48))
 
 
+def own_words(i, n):
+    return " ".join(f"v{chr(97 + i)}{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(n))
+
+
+def test_long_boilerplate_lines_go(spark):
+    notice = " ".join(f"licence{chr(97 + k)}" for k in range(26)) * 2  # more than 240 characters
+    rows = apply_quality_rules(documents(spark, [f"{notice}\n{own_words(i, 60)}" for i in range(15)])).collect()
+    assert [r["clean_text"] for r in rows] == [own_words(r["doc_id"], 60) for r in rows]
+
+
 def test_poisson_table_and_mixture(spark):
     sums = spark.range(1).select(poisson_table(F.lit(3.5))).first()[0]
     want = np.cumsum([math.exp(-3.5) * 3.5 ** k / math.factorial(k) for k in range(len(sums))])
