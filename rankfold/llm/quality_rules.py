@@ -41,8 +41,9 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     """The boilerplate lines of every text: ``(_host, _text, _lines, _removed)``, a row per text.
 
     A line is boilerplate when more than ``min_documents`` documents and more than ``host_share``
-    of the documents of its host hold it. Documents with the same text count once, so copies of
-    one document do not turn its own lines into boilerplate. ``_lines`` holds the hashes of
+    of the documents of its host hold it. Documents with the same text count once
+    on both sides, so copies of one document neither turn its own lines into boilerplate nor hide
+    that of others. ``_lines`` holds the hashes of
     the boilerplate lines, ``_removed`` the number of characters in them, a repeated line counted
     once. A null host is a host of its own. Host and text are named by their hashes.
     """
@@ -57,7 +58,8 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
         F.max("x.chars").alias("chars"))
     counted = held.groupBy("_host", "_line").agg(F.count("*").alias("texts")).where(
         F.col("texts") > min_documents)
-    sizes = docs.groupBy(host_key.alias("_host")).agg(F.count("*").alias("documents"))
+    sizes = docs.select(host_key.alias("_host"), text_key.alias("_text")).distinct().groupBy("_host").agg(
+        F.count("*").alias("documents"))
     common = counted.join(sizes, "_host").where(
         F.col("texts") > host_share * F.col("documents")).select("_host", "_line")
     return held.join(common, ["_host", "_line"]).groupBy("_host", "_text").agg(

@@ -78,6 +78,12 @@ def test_long_boilerplate_lines_go(spark):
     assert [r["clean_text"] for r in rows] == [own_words(r["doc_id"], 60) for r in rows]
 
 
+def test_copies_do_not_hide_boilerplate_of_their_host(spark):
+    texts = [f"Home | Shop\n{own_words(i, 60)}" for i in range(15)] + [own_words(20, 60)] * 4000
+    rows = apply_quality_rules(documents(spark, texts)).where("doc_id < 15").collect()
+    assert [r["clean_text"] for r in rows] == [own_words(r["doc_id"], 60) for r in rows]
+
+
 def test_poisson_table_and_mixture(spark):
     sums = spark.range(1).select(poisson_table(F.lit(3.5))).first()[0]
     want = np.cumsum([math.exp(-3.5) * 3.5 ** k / math.factorial(k) for k in range(len(sums))])
