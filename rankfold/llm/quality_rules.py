@@ -38,24 +38,19 @@ def text_statistics(text: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
                       min_documents: int = 10, host_share: float = 0.005) -> DataFrame:
-    """The boilerplate lines of every text: ``(_host, _text, _lines, _removed)``, a row per text.
+    """The boilerplate lines of every text: ``(_host, _text, _lines)``, a row per text.
 
-    A line is boilerplate when more than ``min_documents`` documents and more than ``host_share``
-    of the documents of its host hold it. Documents with the same text count once
+    A line with a word is boilerplate when more than ``min_documents`` documents and more than
+    ``host_share`` of the documents of its host hold it. Documents with the same text count once
     on both sides, so copies of one document neither turn its own lines into boilerplate nor hide
-    that of others. ``_lines`` holds the hashes of
-    the boilerplate lines, ``_removed`` the number of characters in them, a repeated line counted
-    once. A null host is a host of its own. Host and text are named by their hashes.
+    that of others. ``_lines`` holds the hashes of the boilerplate lines. A null host is a host of
+    its own. Host and text are named by their hashes.
     """
     host_key, text_key = F.xxhash64(F.col(host)), F.xxhash64(F.col(text))
     worded = F.filter(plain_lines(F.col(text)), lambda x: x.rlike(NOT_BLANK))
-    lines = docs.select(
-        host_key.alias("_host"), text_key.alias("_text"),
-        F.explode(F.transform(F.array_distinct(worded), lambda x: F.struct(
-            F.xxhash64(x).alias("line"), F.length(x).alias("chars")))).alias("x"))
     # One row per host, text and line: copies fold together before anything is counted.
-    held = lines.groupBy("_host", F.col("x.line").alias("_line"), "_text").agg(
-        F.max("x.chars").alias("chars"))
+    held = docs.select(host_key.alias("_host"), text_key.alias("_text"), F.explode(
+        F.array_distinct(F.transform(worded, lambda x: F.xxhash64(x)))).alias("_line")).distinct()
     counted = held.groupBy("_host", "_line").agg(F.count("*").alias("texts")).where(
         F.col("texts") > min_documents)
     sizes = docs.select(host_key.alias("_host"), text_key.alias("_text")).distinct().groupBy("_host").agg(
@@ -63,7 +58,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     common = counted.join(sizes, "_host").where(
         F.col("texts") > host_share * F.col("documents")).select("_host", "_line")
     return held.join(common, ["_host", "_line"]).groupBy("_host", "_text").agg(
-        F.collect_set("_line").alias("_lines"), F.sum("chars").alias("_removed"))
+        F.collect_set("_line").alias("_lines"))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text",
@@ -74,9 +69,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``clean_text``, ``left_percent``, ``base_failed`` and ``kept``; columns of ``docs`` with these
     names are replaced. ``base_failed``: fewer than ``min_words`` words, or more than
-    ``max_repeat_percent`` of them in repeated three-word windows. ``left_percent``: the share of
-    the characters outside the lines that ``boilerplate_lines`` (which takes ``line_limits``)
-    finds. ``kept``: not base_failed, and at least ``min_left_percent`` is left.
+    ``max_repeat_percent`` of them in repeated three-word windows. ``left_percent``: the length of
+    ``clean_text``, which lacks the lines that ``boilerplate_lines`` (it takes ``line_limits``)
+    finds, in percent of the text's. ``kept``: not base_failed, and at least ``min_left_percent`` is left.
 
     Null and empty texts have no words and fail. Repeated rows are judged alike and all returned.
     An empty table gives an empty result.
@@ -86,17 +81,19 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     own = [c for c in docs.columns if c not in added]
     common = boilerplate_lines(docs, host, text, **line_limits)
     counted = docs.select(
-        *own, text_statistics(F.col(text)).alias("_s"), F.length(F.col(text)).alias("_chars"),
+        *own, text_statistics(F.col(text)).alias("_s"),
         F.xxhash64(F.col(host)).alias("_host"), F.xxhash64(F.col(text)).alias("_text"))
     joined = counted.join(common, ["_host", "_text"], "left")
     failed = (F.col("_s.n_words") < min_words) | (
         100 * F.col("_s.n_repeat_words") > max_repeat_percent * F.col("_s.n_words"))
-    left = F.coalesce(100 - 100 * F.col("_removed") / F.col("_chars"), F.lit(100.0))
     kept_lines = F.filter(
         F.arrays_zip(F.split(F.col(text), "\n", -1).alias("line"), plain_lines(F.col(text)).alias("plain")),
         lambda x: ~F.array_contains(F.col("_lines"), F.xxhash64(x["plain"])))
     clean = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(
         F.array_join(F.transform(kept_lines, lambda x: x["line"]), "\n"))
-    return joined.select(
-        *own, "_s.*", clean.alias("clean_text"), left.alias("left_percent"),
-        failed.alias("base_failed"), (~failed & (left >= min_left_percent)).alias("kept"))
+    left = F.when(F.col("_lines").isNull(), 100.0).otherwise(
+        100 * F.length("clean_text") / F.length(F.col(text)))
+    cleaned = joined.withColumn("clean_text", clean).withColumn("left_percent", left)
+    return cleaned.select(
+        *own, "_s.*", "clean_text", "left_percent", failed.alias("base_failed"),
+        (~failed & (F.col("left_percent") >= min_left_percent)).alias("kept"))

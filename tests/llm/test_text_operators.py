@@ -84,6 +84,14 @@ def test_copies_do_not_hide_boilerplate_of_their_host(spark):
     assert [r["clean_text"] for r in rows] == [own_words(r["doc_id"], 60) for r in rows]
 
 
+def test_left_percent_counts_digits_and_repeated_lines(spark):
+    line = "call 0123456789 0123456789 0123456789"  # made up
+    texts = [f"{line}\n" * 20 + own_words(i, 60) for i in range(15)]
+    for row in apply_quality_rules(documents(spark, texts), max_repeat_percent=100).collect():
+        assert row["left_percent"] == pytest.approx(100 * len(own_words(0, 60)) / len(texts[0]))
+        assert not row["kept"]
+
+
 def test_poisson_table_and_mixture(spark):
     sums = spark.range(1).select(poisson_table(F.lit(3.5))).first()[0]
     want = np.cumsum([math.exp(-3.5) * 3.5 ** k / math.factorial(k) for k in range(len(sums))])
