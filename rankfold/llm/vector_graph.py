@@ -159,25 +159,39 @@ class VectorGraph:
                 close = value >= least - slack
                 q, node, value = q[close], node[close], value[close]
 
+    def audit(self, queries: np.ndarray, least: float, audited: int, seed: int
+              ) -> tuple[np.ndarray, np.ndarray]:
+        """Random queries that have partners, and how many: ``audited`` or more, or all there are.
+
+        Queries are compared with the whole shard, in random order and a batch at a time.
+        """
+        order, picked, true = np.random.default_rng(seed).permutation(len(queries)), [], []
+        for at in range(0, len(order), QUERIES_AT_ONCE):
+            part = order[at:at + QUERIES_AT_ONCE]
+            count = (queries[part] @ self.vectors.T >= least).sum(1)
+            picked.append(part[count > 0])
+            true.append(count[count > 0])
+            if sum(map(len, picked)) >= audited:
+                break
+        return np.concatenate(picked), np.concatenate(true)
+
     def link(self, queries: np.ndarray, least: float, copies: np.ndarray, recall: float = 0.99,
-             audited: int = 64, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+             audited: int = 256, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
         """Partners of each query, counted with their ``copies``, and the groups that links form.
 
-        Groups are labels over the queries followed by the nodes. Beams widen until an audit finds
-        at least ``recall`` of all partners: it compares random queries with the whole shard, half
-        of them drawn from those that have partners, where there is something to miss.
+        Groups are labels over the queries followed by the nodes.
+        Beams widen until the audited queries find at least ``recall`` of their partners, on average
+        over queries, so that a large group does not outweigh small ones.
         """
-        beam, slack, rng, m = 16, 0.02, np.random.default_rng(seed), len(queries)
+        beam, slack, m = 16, 0.02, len(queries)
+        picked, true = self.audit(queries, least, audited, seed)
         while True:
             found, weight = np.zeros(m, np.int64), np.zeros(m, np.int64)
             label = np.arange(m + len(self.vectors))
             for query, node in self.within(queries, least, beam, slack):
                 found += np.bincount(query, minlength=m)
-                weight += np.bincount(query, copies[node], m).astype(np.int64)
+                weight = weight + np.bincount(query, copies[node], m).astype(np.int64)
                 label = join_groups(label, query, node + m)
-            some = np.flatnonzero(found)
-            picked = np.unique(np.concatenate([rng.permutation(m)[:audited], rng.permutation(some)[:audited]]))
-            true = int((queries[picked] @ self.vectors.T >= least).sum())
-            if beam >= len(self.vectors) or found[picked].sum() >= recall * true:
+            if beam >= len(self.vectors) or (found[picked] / true).sum() >= recall * len(picked):
                 return weight, label
             beam, slack = 2 * beam, 1.5 * slack

@@ -13,6 +13,7 @@ from rankfold.llm.chat_format import format_conversations, headed_turns, read_tu
 from rankfold.llm.components import connected_components
 from rankfold.llm.jaccard_join import block_keys, ngram_jaccard_components
 from rankfold.llm.near_vectors import near_vector_components
+from rankfold.llm.vector_graph import VectorGraph
 from rankfold.llm.warc import make_archive, read_archive, read_archives, write_archives
 
 
@@ -105,6 +106,27 @@ def test_near_vectors_find_nearly_all_links(spark, shard_rows):
     assert near_vector_components(table.limit(0)).isEmpty()
 
 
+def unit_vectors(rng, n, size=32):
+    v = rng.normal(size=(n, size))
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+
+def test_beams_widen_while_rare_partners_are_missed():
+    class Narrow(VectorGraph):
+        """Misses every second query's partners until beams are wider."""
+
+        def within(self, queries, least, beam, slack):
+            for query, node in super().within(queries, least, beam, slack):
+                found = (query % 2 == 0) | (beam > 16)
+                yield query[found], node[found]
+
+    rng = np.random.default_rng(8)
+    nodes, queries = unit_vectors(rng, 1000), unit_vectors(rng, 4000)
+    queries[:40] = nodes[:40]
+    found, _ = Narrow(nodes).link(queries, 0.93, np.ones(1000, np.int64))
+    assert found[:40].tolist() == [1] * 40 and not found[40:].any()
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "<p>" + "für alle " * 50
     html = [long, long, "short", "short", None, "", "x" * 100, "x" * 100, "x" * 99, "x" * 99, "<b>🙂</b>" * 4000]
