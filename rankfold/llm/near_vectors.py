@@ -62,7 +62,7 @@ def near_vector_components(vectors: DataFrame, least: float = 0.93, key: str = "
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         ids, _, asking = pickle.loads(rows["asking"].iloc[0])
         others, copies, graph = pickle.loads(rows["graph"].iloc[0])
-        n_links, group = graph.link(asking.vectors, least, copies)
+        n_links, group = graph.link(asking.vectors, least, copies, own=rows["shard"].iloc[0] == rows["from"].iloc[0])
         every = np.concatenate([ids, others])
         smallest = np.full(len(every), np.iinfo(np.int64).max)
         np.minimum.at(smallest, group, every)
@@ -72,8 +72,7 @@ def near_vector_components(vectors: DataFrame, least: float = 0.93, key: str = "
     asking = graphs.select("label", "dim", F.col("shard").alias("from"), F.col("graph").alias("asking"))
     found = materialize(graphs.join(asking, ["label", "dim"]).groupBy("label", "dim", "shard", "from").applyInPandas(
         search, "a long, b long, n_links long"), new_run_dir(spark, "vector-links"))
-    # A vector finds itself and its copies in its own shard.
-    counts = found.groupBy(F.col("a").alias("first")).agg((F.sum("n_links") - 1).alias("n_links"))
+    counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("a", "b")).withColumnRenamed("node", "first")
     classes = distinct.select(*same, "first").join(counts, "first").join(components, "first", "left").select(
         *same, "n_links", F.coalesce("component", "first").alias("component"))

@@ -159,7 +159,7 @@ class VectorGraph:
                 close = value >= least - slack
                 q, node, value = q[close], node[close], value[close]
 
-    def audit(self, queries: np.ndarray, least: float, audited: int, seed: int
+    def audit(self, queries: np.ndarray, least: float, own: bool, audited: int, seed: int
               ) -> tuple[np.ndarray, np.ndarray]:
         """Random queries that have partners, and how many: ``audited`` or more, or all there are.
 
@@ -168,27 +168,33 @@ class VectorGraph:
         order, picked, true = np.random.default_rng(seed).permutation(len(queries)), [], []
         for at in range(0, len(order), QUERIES_AT_ONCE):
             part = order[at:at + QUERIES_AT_ONCE]
-            count = (queries[part] @ self.vectors.T >= least).sum(1)
+            near = queries[part] @ self.vectors.T >= least
+            if own:
+                near[np.arange(len(part)), part] = False
+            count = near.sum(1)
             picked.append(part[count > 0])
             true.append(count[count > 0])
             if sum(map(len, picked)) >= audited:
                 break
         return np.concatenate(picked), np.concatenate(true)
 
-    def link(self, queries: np.ndarray, least: float, copies: np.ndarray, recall: float = 0.99,
-             audited: int = 256, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    def link(self, queries: np.ndarray, least: float, copies: np.ndarray, own: bool = False,
+             recall: float = 0.99, audited: int = 256, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
         """Partners of each query, counted with their ``copies``, and the groups that links form.
 
-        Groups are labels over the queries followed by the nodes.
+        Groups are labels over the queries followed by the nodes. With ``own`` the queries are the
+        nodes themselves: a node is no partner of its own, but its other copies are, found or not.
         Beams widen until the audited queries find at least ``recall`` of their partners, on average
         over queries, so that a large group does not outweigh small ones.
         """
         beam, slack, m = 16, 0.02, len(queries)
-        picked, true = self.audit(queries, least, audited, seed)
+        picked, true = self.audit(queries, least, own, audited, seed)
         while True:
-            found, weight = np.zeros(m, np.int64), np.zeros(m, np.int64)
+            found, weight = np.zeros(m, np.int64), copies - 1 if own else np.zeros(m, np.int64)
             label = np.arange(m + len(self.vectors))
             for query, node in self.within(queries, least, beam, slack):
+                if own:
+                    query, node = query[query != node], node[query != node]
                 found += np.bincount(query, minlength=m)
                 weight = weight + np.bincount(query, copies[node], m).astype(np.int64)
                 label = join_groups(label, query, node + m)

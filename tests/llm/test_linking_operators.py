@@ -127,6 +127,15 @@ def test_beams_widen_while_rare_partners_are_missed():
     assert found[:40].tolist() == [1] * 40 and not found[40:].any()
 
 
+def test_copies_count_even_if_a_vector_does_not_find_itself():
+    graph = VectorGraph(unit_vectors(np.random.default_rng(9), 1000))
+    graph.layers[0].links[graph.layers[0].links == 700] = -1  # no way leads to this node
+    copies = np.ones(1000, np.int64)
+    copies[700] = 5000
+    found, _ = graph.link(graph.vectors, 0.93, copies, own=True)
+    assert found[700] == 4999 and found.sum() == 4999
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "<p>" + "für alle " * 50
     html = [long, long, "short", "short", None, "", "x" * 100, "x" * 100, "x" * 99, "x" * 99, "<b>🙂</b>" * 4000]
