@@ -153,20 +153,21 @@ def ngram_jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "
         "a < last").select("block", "a")
     candidates = connected_components(
         keyed.join(met, "block").where("a != doc_id").select("a", F.col("doc_id").alias("b")))
-    linked = link_candidates(source, candidates, described, n, percent, grams_per_task)
+    linked = link_candidates(source, candidates, keyed, described, n, percent, grams_per_task)
     links = linked.unionAll(members.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     components = connected_components(links)
     return described.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def link_candidates(source: DataFrame, candidates: DataFrame, sizes: DataFrame, n: int, percent: int,
-                    grams_per_task: int) -> DataFrame:
+def link_candidates(source: DataFrame, candidates: DataFrame, keyed: DataFrame, sizes: DataFrame, n: int,
+                    percent: int, grams_per_task: int) -> DataFrame:
     """Verified links ``(a, b)`` that connect what is similar within each group of candidates.
 
     A group is dealt into blocks of about ``grams_per_task`` n-grams, each with the group's first
-    document. Most groups are one block. In larger ones everything outside the main component then
-    meets every block, so that no pair is left out.
+    document. Most groups are one block. In larger ones two blocks at a time then meet, with only
+    those documents that share a key of ``keyed`` (``doc_id, block``) and are not connected yet, so
+    no pair is left out and no task holds more than two blocks of a large group.
     """
     spark = source.sparkSession
     groups = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
@@ -192,21 +193,25 @@ def link_candidates(source: DataFrame, candidates: DataFrame, sizes: DataFrame,
 
     def multiply(rows: DataFrame) -> DataFrame:
         cells = rows.join(source, "doc_id")
+        cell = F.xxhash64("group", "part")
         return materialize(cells.withColumn(
-            "bundle", F.pmod(F.xxhash64("group", "part"), F.lit(bundles))
+            "bundle", F.when(F.col("parts") > 1, cell).otherwise(F.pmod(cell, F.lit(bundles)))
         ).groupBy("bundle").applyInPandas(link, "a long, b long"), new_run_dir(spark, "links"))
 
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    links = multiply(placed.select("doc_id", "group", F.lit(True).alias("guest"), F.explode(
+    links = multiply(placed.select("doc_id", "group", "parts", F.lit(True).alias("guest"), F.explode(
         F.when(F.col("doc_id") == F.col("group"), everywhere).otherwise(F.array("home"))).alias("part")))
     split = placed.where("parts > 1")
     if split.isEmpty():
         return links
     reached = split.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "group", "parts", "home", F.coalesce("component", "doc_id").alias("component"))
-    main = reached.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"))
-    guest = F.col("component") != F.col("main")
-    again = reached.join(main, "group").select("doc_id", "group", guest.alias("guest"), F.explode(
-        F.when(guest, everywhere).otherwise(F.array("home"))).alias("part"))
+    held = materialize(keyed.join(reached, "doc_id"), new_run_dir(spark, "shared-keys"))
+    ends = [F.min("component").alias("low"), F.max("component").alias("high")]
+    open_keys = held.groupBy("block").agg(*ends).where("low < high").select("block")
+    there = held.join(open_keys, "block", "left_semi").groupBy("block", "group", F.col("home").alias("other")).agg(*ends)
+    pair = F.least("home", "other").cast("long") * F.col("parts") + F.greatest("home", "other")
+    again = held.join(there, ["block", "group"]).where(
+        "home != other and (component != low or component != high)").select(
+        "doc_id", "group", "parts", F.lit(False).alias("guest"), pair.alias("part")).distinct()
     return links.unionAll(multiply(again))

@@ -9,6 +9,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
+from rankfold.llm import jaccard_join
 from rankfold.llm.chat_format import format_conversations, headed_turns, read_turns, render_by_turns, unescape
 from rankfold.llm.components import connected_components
 from rankfold.llm.jaccard_join import block_keys, ngram_jaccard_components
@@ -66,6 +67,22 @@ def test_jaccard_join_equals_all_pairs(spark, grams_per_task):
     assert ngram_jaccard_components(docs.limit(0)).isEmpty()
 
 
+def test_no_task_holds_a_large_group_of_documents_with_a_common_passage(spark, monkeypatch):
+    link_rows, limit = jaccard_join.link_rows, 6000
+
+    def bounded(sets, first, percent):
+        assert sum(map(len, sets)) <= 3 * limit
+        return link_rows(sets, first, percent)
+
+    monkeypatch.setattr(jaccard_join, "link_rows", bounded)
+    page = " ".join(f"w{k}" for k in range(255))
+    texts = [f"{page} " + " ".join(f"n{i}x{k}" for k in range(45)) for i in range(200)]
+    texts += [x + " end" for x in texts[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in ngram_jaccard_components(docs, grams_per_task=limit).collect()}
+    assert found == {i: i % 200 for i in range(250)}
+
+
 def test_corpus_keeps_one_of_documents_with_a_changed_word_in_fifty(spark):
     words = [f"w{k}" for k in range(500)]
     changed = [f"n{k}" if k % 50 == 25 else x for k, x in enumerate(words)]
