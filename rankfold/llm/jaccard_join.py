@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.llm.components import connected_components, join_groups
-from rankfold.session import materialize, new_run_dir
+from rankfold.llm.shared_keys import PACKED, bins_for, in_bulk, receive, send
+from rankfold.session import materialize, new_run_dir, shuffle_partitions
 
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 SMALL = 3  # blocks of fewer n-grams are often equal by chance
@@ -136,38 +137,75 @@ def ngram_jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "
             sets = [ngram_set(x, n) for x in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(x) for x in sets],
-                "set_hash": [int(mix(x).sum(dtype=np.uint64).astype(np.int64)) for x in sets],
-                "keys": [block_keys(x, percent).astype(np.int64) for x in sets]})
+                "set_hash": [int(mix(x).sum(dtype=np.uint64).astype(np.int64)) for x in sets]})
 
-    described = materialize(
-        source.mapInPandas(describe, "doc_id long, n_shingles long, set_hash long, keys array<long>"),
-        new_run_dir(spark, "block-keys"))
+    described = materialize(source.mapInPandas(describe, "doc_id long, n_shingles long, set_hash long"),
+                            new_run_dir(spark, "ngram-sets"))
     some = described.where("n_shingles > 0 and doc_id is not null")
-    # Documents with equal sets: the first stands for all.
-    classes = some.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
-    members = some.select("doc_id", "set_hash", "n_shingles").join(
-        classes, ["set_hash", "n_shingles"]).select("doc_id", "first")
-    keyed = some.join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi").select(
-        "doc_id", F.explode("keys").alias("block"))
-    met = keyed.groupBy("block").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where(
-        "a < last").select("block", "a")
-    candidates = connected_components(
-        keyed.join(met, "block").where("a != doc_id").select("a", F.col("doc_id").alias("b")))
-    linked = link_candidates(source, candidates, keyed, described, n, percent, grams_per_task)
-    links = linked.unionAll(members.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    # Documents with equal sets: the first stands for all. Written, so that large classes are split.
+    classes = materialize(some.groupBy("set_hash", "n_shingles").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
+        new_run_dir(spark, "equal-sets"))
+    copies = materialize(some.join(classes, ["set_hash", "n_shingles"]).where("doc_id != first").select(
+        "doc_id", "first").distinct(), new_run_dir(spark, "copies"))
+    met = links_by_blocks(source, n, percent, described.agg(F.sum("n_shingles")).first()[0] or 0)
+    for end in ("a", "b"):
+        met = met.join(copies.withColumnRenamed("doc_id", end), end, "left").withColumn(
+            end, F.coalesce("first", end)).drop("first")
+    candidates = connected_components(met)
+    linked = link_candidates(source, candidates, described, n, percent, grams_per_task)
+    links = linked.unionAll(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     components = connected_components(links)
     return described.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def link_candidates(source: DataFrame, candidates: DataFrame, keyed: DataFrame, sizes: DataFrame, n: int,
-                    percent: int, grams_per_task: int) -> DataFrame:
+def links_by_blocks(source: DataFrame, n: int, percent: int, n_grams: int) -> DataFrame:
+    """``(a, b)``: documents with an equal column block, each linked to the first that holds it.
+
+    Tasks link what they hold themselves and send one holder of each key on.
+    """
+    spark = source.sparkSession
+    bins = bins_for(3 * n_grams * (100 - percent) // percent, shuffle_partitions(spark))
+
+    def link(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of each key's first holder, and its links to the others; keys and ids ascend."""
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+        holder = np.repeat(ids[first], np.diff(first, append=len(keys)))
+        return first, np.unique(np.stack([holder, ids], axis=1)[holder != ids], axis=0)
+
+    def keys_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                keys = block_keys(ngram_set(text, n), percent)
+                yield keys, np.full(len(keys), doc, np.int64)
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for keys, ids in in_bulk(keys_of(batches)):
+            order = np.lexsort((ids, keys))
+            keys, ids = keys[order], ids[order]
+            first, links = link(keys, ids)
+            rows = send(keys[first], [ids[first]], bins)
+            yield rows.assign(links=[links[k::len(rows)].tobytes() for k in range(len(rows))])
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        known = np.frombuffer(b"".join(rows["links"]), np.int64).reshape(-1, 2)
+        links = np.concatenate([known, link(*receive(rows))[1]])
+        return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
+
+    packed = source.where("doc_id is not null").mapInPandas(fold, PACKED + ", links binary")
+    return materialize(packed.groupBy("bin").applyInPandas(join, "a long, b long").distinct(),
+                       new_run_dir(spark, "block-links"))
+
+
+def link_candidates(source: DataFrame, candidates: DataFrame, sizes: DataFrame, n: int, percent: int,
+                    grams_per_task: int) -> DataFrame:
     """Verified links ``(a, b)`` that connect what is similar within each group of candidates.
 
     A group is dealt into blocks of about ``grams_per_task`` n-grams, each with the group's first
     document. Most groups are one block. In larger ones two blocks at a time then meet, with only
-    those documents that share a key of ``keyed`` (``doc_id, block``) and are not connected yet, so
-    no pair is left out and no task holds more than two blocks of a large group.
+    those documents that have a column block in common and are not connected yet, so no pair is left
+    out and no task holds more than two blocks of a large group.
     """
     spark = source.sparkSession
     groups = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
@@ -206,7 +244,17 @@ def link_candidates(source: DataFrame, candidates: DataFrame, keyed: DataFrame,
         return links
     reached = split.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "group", "parts", "home", F.coalesce("component", "doc_id").alias("component"))
-    held = materialize(keyed.join(reached, "doc_id"), new_run_dir(spark, "shared-keys"))
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = [block_keys(ngram_set(x, n), percent).astype(np.int64) for x in batch["text"]]
+            yield batch.drop(columns="text").loc[batch.index.repeat([len(x) for x in keys])].assign(
+                block=np.concatenate([np.zeros(0, np.int64), *keys]))
+
+    # Only the documents of large groups need their keys again.
+    held = materialize(reached.join(source, "doc_id").mapInPandas(
+        explode, "doc_id long, group long, parts int, home int, component long, block long"),
+        new_run_dir(spark, "shared-keys"))
     ends = [F.min("component").alias("low"), F.max("component").alias("high")]
     open_keys = held.groupBy("block").agg(*ends).where("low < high").select("block")
     there = held.join(open_keys, "block", "left_semi").groupBy("block", "group", F.col("home").alias("other")).agg(*ends)
