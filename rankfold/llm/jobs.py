@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfold.llm.chat_format import format_conversations, read_turns, unescape
+from rankfold.llm.filter_audit import audit_orders, failed_filters, posting_lists
 from rankfold.llm.jaccard_join import ngram_jaccard_components
 from rankfold.llm.language_id import fit_language_tagger, predict_language
 from rankfold.llm.mixing import mix_sources
@@ -21,6 +22,7 @@ from rankfold.llm.near_vectors import near_vector_components
 from rankfold.llm.packing import pack_documents
 from rankfold.llm.quality_classifier import fit_quality_model, score_quality
 from rankfold.llm.quality_rules import apply_quality_rules
+from rankfold.llm.repeated_passages import remove_repeated_passages
 from rankfold.llm.tokens import count_tokens, tokenizer_file
 from rankfold.llm.warc import read_archives, write_archives
 from rankfold.session import new_run_dir
@@ -87,6 +89,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
                        ).select("doc_id", "held_out", "p.*")
 
 
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of the five."""
+    failed = failed_filters(read_table(spark, folder, "documents"))
+    return audit_orders(posting_lists(failed, read_table(spark, folder, "labels")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier ones hold, and a digest of what is left."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations and digest what can be read back from the formatted text.
 
