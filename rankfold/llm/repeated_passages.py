@@ -140,7 +140,8 @@ def repeated_spans(texts: DataFrame, window: int, n_bytes: int, holders: int) ->
     shared = materialize(shared_anchors(texts, window, n_bytes, holders), new_run_dir(spark, "shared-anchors"))
     held = shared.groupBy("doc_id").agg(F.collect_list(F.when(~F.col("often"), F.col("anchor"))).alias("some"),
                                         F.collect_list(F.when(F.col("often"), F.col("anchor"))).alias("many"))
-    bins = max(shuffle_partitions(spark), 4 * n_bytes // STRETCH_BYTES)
+    # Several bins a task, so that tasks are of like size.
+    bins = 4 * max(shuffle_partitions(spark), 4 * n_bytes // STRETCH_BYTES)
 
     def stretches_of(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
         """Anchor, document, start and text of each stretch to compare."""
@@ -244,11 +245,16 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         for batch in batches:
             spans, kept = [], []
             for body, found in zip(batch["text"], batch["found"]):
-                pairs = np.array([(s["start"], s["length"]) for s in found if s], np.int64).reshape(-1, 2)
-                joined = join_windows(np.zeros(len(pairs), np.int64), *pairs.T)
-                edges = [0, *np.stack([joined["start"], joined["start"] + joined["length"]], axis=1).ravel(), len(body)]
-                spans.append(joined[["start", "length"]].to_dict("records"))
-                kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                edges = [0]  # where kept text starts and ends, in turn
+                for span in found:  # by start
+                    start, end = span["start"], span["start"] + span["length"]
+                    if len(edges) > 1 and start <= edges[-1]:
+                        edges[-1] = max(end, edges[-1])
+                    else:
+                        edges += [start, end]
+                edges.append(len(body))
+                spans.append([{"start": a, "length": b - a} for a, b in zip(edges[1:-1:2], edges[2:-1:2])])
+                kept.append(b"".join([body[a:b] for a, b in zip(edges[::2], edges[1::2])]))
             yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["text"].map(len), "spans": spans, "kept": kept})
 
     result = source.join(spans, "id", "left").select("id", "text", F.coalesce("found", F.array().cast(
