@@ -149,21 +149,27 @@ def audit_orders(lists: DataFrame) -> DataFrame:
     """
     spark, n = lists.sparkSession, len(FILTERS)
 
+    f, before = np.nonzero(~np.arange(1 << n) >> np.arange(n)[:, None] & 1)  # a filter and those before it
+    counts = ["removed", "good_lost", "toxic_lost"]
+
     def subtract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part, n_docs, found in zip(batch["part"], batch["n_docs"], batch["lists"]):
+            sizes = {c: [] for c in counts}
+            for found in batch["lists"]:
                 found = [np.asarray(x, np.int64) for x in found]
-                sizes = [differences(found[:n])]
-                for label in found[n:]:
-                    sizes.append(differences([ids[held(label, ids)] for ids in found[:n]]))
-                f, before = np.nonzero(~np.arange(1 << n) >> np.arange(n)[:, None] & 1)
-                yield pd.DataFrame({"part": part, "filter": f, "before": before, "n_docs": n_docs} | {
-                    name: size[f, before] for name, size in zip(("removed", "good_lost", "toxic_lost"), sizes)})
-
-    counts = ["n_docs", "removed", "good_lost", "toxic_lost"]
-    sums = materialize(lists.mapInPandas(
-        subtract, "part string, filter int, before int, " + ", ".join(f"{c} long" for c in counts)
-    ).groupBy("part", "filter", "before").agg(*[F.sum(c).alias(c) for c in counts]), new_run_dir(spark, "differences"))
+                labelled = [[ids[held(label, ids)] for ids in found[:n]] for label in found[n:]]
+                for c, lists in zip(counts, [found[:n], *labelled]):
+                    sizes[c].append(differences(lists)[f, before])
+            yield batch[["part", "n_docs"]].assign(**sizes)
+
+    totals = lists.mapInPandas(
+        subtract, "part string, n_docs long, " + ", ".join(f"{c} array<long>" for c in counts)
+    ).groupBy("part").agg(F.sum("n_docs").alias("n_docs"), *[
+        F.array(*[F.sum(F.get(c, F.lit(k))) for k in range(len(f))]).alias(c) for c in counts])
+    cases = F.lit([[int(x), int(y)] for x, y in zip(f, before)])
+    sums = materialize(totals.select("part", "n_docs", F.inline(F.arrays_zip(cases.alias("case"), *counts))).select(
+        "part", "n_docs", F.col("case")[0].alias("filter"), F.col("case")[1].alias("before"), *counts),
+        new_run_dir(spark, "differences"))
     orders = []
     for order in permutations(range(n)):
         for step, f in enumerate(order):
