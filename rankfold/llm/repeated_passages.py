@@ -26,7 +26,7 @@ WINDOW = 50
 GRAM = 24                   # bytes of a gram, at most 24
 SLICE = 1 << 23             # bytes whose windows are anchored at a time
 HOLDERS = 1000              # an anchor with more documents is replaced by its single windows
-SYMBOLS_AT_ONCE = 2_000_000
+SYMBOLS_AT_ONCE = 1_000_000
 STRETCH_BYTES = 64_000_000  # text that one task sorts
 NO_ID = -2 ** 63
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -244,20 +244,18 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spans, kept = [], []
-            for body, found in zip(batch["text"], batch["found"]):
-                edges = [0]  # where kept text starts and ends, in turn
-                for span in found:  # by start
-                    start, end = span["start"], span["start"] + span["length"]
-                    if len(edges) > 1 and start <= edges[-1]:
-                        edges[-1] = max(end, edges[-1])
-                    else:
-                        edges += [start, end]
-                edges.append(len(body))
-                spans.append([{"start": a, "length": b - a} for a, b in zip(edges[1:-1:2], edges[2:-1:2])])
+            for body, start, length in zip(batch["text"], batch["start"], batch["length"]):
+                start = start.astype(np.int64)
+                reach = np.maximum.accumulate(start + length)
+                new = np.flatnonzero(np.append(True, start[1:] > reach[:-1])[:len(start)])
+                gone = np.stack([start[new], reach[np.append(new[1:], len(start))[:len(new)] - 1]], axis=1).tolist()
+                edges = [0, *[edge for span in gone for edge in span], len(body)]
+                spans.append([{"start": a, "length": b - a} for a, b in gone])
                 kept.append(b"".join([body[a:b] for a, b in zip(edges[::2], edges[1::2])]))
             yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["text"].map(len), "spans": spans, "kept": kept})
 
-    result = source.join(spans, "id", "left").select("id", "text", F.coalesce("found", F.array().cast(
-        "array<struct<start: bigint, length: bigint>>")).alias("found")).mapInPandas(
+    none = F.array().cast("array<bigint>")
+    result = source.join(spans, "id", "left").select(
+        "id", "text", *[F.coalesce(f"found.{c}", none).alias(c) for c in ("start", "length")]).mapInPandas(
         cut, "id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary")
     return result.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")
