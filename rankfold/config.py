@@ -53,6 +53,10 @@ class RankConfig:
         if self.compact_every is not None and self.compact_every < 1:
             raise ValueError("compact_every must be at least 1")
 
+    def one_pass(self, n_pairs: int, steps: int) -> "RankConfig":
+        """``steps`` steps that together draw at least as many triples as there are rated pairs."""
+        return self.with_(steps=steps, batch_size=max(self.batch_size, -(-n_pairs // steps)))
+
     def steps_per_sampling_job(self, draws_per_step: int) -> int:
         """Steps whose batches one sampling job draws (one pass over the interactions)."""
         if self.sample_chunk is not None:

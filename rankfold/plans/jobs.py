@@ -500,11 +500,82 @@ def recommend_top_items(spark, folder):
     return top(users, items, rated_pairs(_ratings(spark, folder)), 10, CONFIG.k)
 
 
-def tune_hyperparameters(spark, folder, steps: int = 5, batch_size: int = 10_000):
+def _finite_model(spark, folder):
+    """The saved model's usable rows whose numbers are all finite."""
+    users, items = _model(spark, folder)
+    finite = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return users.where(finite), items.where(finite & (F.abs("b") < float("inf")))
+
+
+def fold_in_new_users(spark, folder):
+    """A vector for every user whom the saved model does not know, from the movies they rated.
+
+    The model's user factors with the new ones added are written beside the result.
+    """
+    from rankfold.operators.fold_in import fold_in_users, write_with_new_users
+    from rankfold.operators.serving import rated_pairs
+    from rankfold.session import materialize
+    users, items = _finite_model(spark, folder)
+    both = _ratings(spark, folder).unionByName(read_table(spark, folder, "new_ratings"))
+    out = new_run_dir(spark, "fold_in_new_users")
+    new = materialize(fold_in_users(users, items, rated_pairs(both), CONFIG.k), f"{out}/new_users")
+    write_with_new_users(users, new, f"{out}/user_factors")
+    return new
+
+
+def similar_movies(spark, folder):
+    """The ten movies most like each movie of the saved model.
+
+    The share of comparisons that a bound made needless is written beside the result.
+    """
+    from rankfold.operators.similar import similar_movies as similar, usable_vectors
+    found = similar(usable_vectors(read_table(spark, folder, "item_vectors"), CONFIG.k))
+    sinks.write_figures(spark, {"skipped": found.skipped}, new_run_dir(spark, "similar-movies-figures"))
+    return found.rows
+
+
+# Steps of the runs that compare models; their batches grow with the ratings, to one pass in all.
+COMPARED_STEPS = 10
+
+
+def _one_pass(ratings: DataFrame, steps: int) -> RankConfig:
+    from rankfold.operators.serving import rated_pairs
+    return CONFIG.with_(seed=SEED).one_pass(rated_pairs(ratings).count(), steps)
+
+
+def heldout_ranking_accuracy(spark, folder, steps: int = COMPARED_STEPS):
+    """How a model ranks each user's newest pair, which it did not see, above never-rated movies.
+
+    Accuracy, mean AUC and the number of pairs it cannot score are written beside the result.
+    """
+    from rankfold.plans.judging import heldout_accuracy
+    ratings = _ratings(spark, folder)
+    return heldout_accuracy(ratings, _one_pass(ratings, steps)).pairs
+
+
+def retrain_and_publish(spark, folder, steps: int = COMPARED_STEPS):
+    """Retrain with the new ratings; publish the model if it ranks later ratings no worse."""
+    from rankfold.plans.judging import retrain_and_publish as retrain
+    ratings, new = _ratings(spark, folder), read_table(spark, folder, "new_ratings")
+    return retrain(ratings, new, *_model(spark, folder), read_table(spark, folder, "user_vectors"),
+                   read_table(spark, folder, "item_vectors"), new_run_dir(spark, "published"),
+                   _one_pass(ratings.unionByName(new), steps))
+
+
+def training_throughput_report(spark, folder, steps: int = 3):
+    """Seconds a step, triples a second and snapshot size of training on order lines, for small and
+    large batches."""
+    from rankfold.plans.fit import training_throughput
+    ratings = purchases_as_ratings(read_table(spark, folder, "lineitem"), read_table(spark, folder, "orders"))
+    cfg = CONFIG.with_(steps=steps, seed=SEED, support_threshold=25)
+    return training_throughput(ratings, cfg, (1000, 100_000), "user_id", "item_id")
+
+
+def tune_hyperparameters(spark, folder, steps: int = 5):
     """Compare vector lengths, learning rates and regularizations by held-out ranking accuracy."""
     from rankfold.plans.tune import tune
-    base = CONFIG.with_(steps=steps, batch_size=batch_size, seed=SEED)
-    return tune(_ratings(spark, folder), base, ks=(8, 25), learning_rates=(0.05, 0.5), reg_scales=(0.1, 1.0))
+    ratings = _ratings(spark, folder)
+    return tune(ratings, _one_pass(ratings, steps), ks=(8, 25), learning_rates=(0.05, 0.5), reg_scales=(0.1, 1.0))
 
 
 def popularity_baseline_accuracy(spark, folder):
