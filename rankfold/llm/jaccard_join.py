@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rankfold.llm.components import connected_components, join_groups
 from rankfold.llm.shared_keys import PACKED, bins_for, in_bulk, receive, send
+from rankfold.llm.suffix_array import ranges, runs
 from rankfold.session import materialize, new_run_dir, shuffle_partitions
 
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -215,7 +216,8 @@ def link_candidates(source: DataFrame, candidates: DataFrame, sizes: DataFrame,
     placed = materialize(sized.join(parts, "group").withColumn(
         "home", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")), new_run_dir(spark, "candidates"))
     total = placed.agg(F.sum("n")).first()[0] or 0
-    bundles = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // grams_per_task))
+    bundles = max(shuffle_partitions(spark), -(-total // grams_per_task))
+    bins = bins_for(3 * total * (100 - percent) // percent, shuffle_partitions(spark))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -245,21 +247,36 @@ def link_candidates(source: DataFrame, candidates: DataFrame, sizes: DataFrame,
     reached = split.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "group", "parts", "home", F.coalesce("component", "doc_id").alias("component"))
 
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keys_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            keys = [block_keys(ngram_set(x, n), percent).astype(np.int64) for x in batch["text"]]
-            yield batch.drop(columns="text").loc[batch.index.repeat([len(x) for x in keys])].assign(
-                block=np.concatenate([np.zeros(0, np.int64), *keys]))
+            for doc, home, component, text in zip(*[batch[c] for c in ("doc_id", "home", "component", "text")]):
+                keys = block_keys(ngram_set(text, n), percent)
+                yield keys, *[np.full(len(keys), x, np.int64) for x in (home, component, doc)]
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for keys, *columns in in_bulk(keys_of(batches)):
+            order = np.argsort(keys, kind="stable")
+            yield send(keys[order], [x[order] for x in columns], bins)
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        """Each document with the other block of its group that holds a key of it unconnected."""
+        keys, home, component, doc = receive(rows)
+        start = runs(keys, home)  # a key in one block
+        low, high = np.minimum.reduceat(component, start), np.maximum.reduceat(component, start)
+        first = runs(keys[start])
+        last = np.append(first[1:], len(start))
+        key = np.repeat(np.arange(len(first)), np.add.reduceat(np.diff(start, append=len(keys)), first))
+        row = np.repeat(np.arange(len(keys)), (last - first)[key])
+        there = ranges(first[key], last[key])
+        apart = (home[start][there] != home[row]) & ((low[there] != component[row]) | (high[there] != component[row]))
+        found = np.unique(np.stack([doc[row], home[start][there]], axis=1)[apart], axis=0)
+        return pd.DataFrame({"doc_id": found[:, 0], "other": found[:, 1]})
 
     # Only the documents of large groups need their keys again.
-    held = materialize(reached.join(source, "doc_id").mapInPandas(
-        explode, "doc_id long, group long, parts int, home int, component long, block long"),
-        new_run_dir(spark, "shared-keys"))
-    ends = [F.min("component").alias("low"), F.max("component").alias("high")]
-    open_keys = held.groupBy("block").agg(*ends).where("low < high").select("block")
-    there = held.join(open_keys, "block", "left_semi").groupBy("block", "group", F.col("home").alias("other")).agg(*ends)
+    split = materialize(reached, new_run_dir(spark, "large-groups"))
+    met = split.join(source, "doc_id").mapInPandas(pack, PACKED).groupBy("bin").applyInPandas(
+        meet, "doc_id long, other int").distinct()
     pair = F.least("home", "other").cast("long") * F.col("parts") + F.greatest("home", "other")
-    again = held.join(there, ["block", "group"]).where(
-        "home != other and (component != low or component != high)").select(
-        "doc_id", "group", "parts", F.lit(False).alias("guest"), pair.alias("part")).distinct()
+    again = materialize(met.join(split, "doc_id").select(
+        "doc_id", "group", "parts", F.lit(False).alias("guest"), pair.alias("part")), new_run_dir(spark, "shared-keys"))
     return links.unionAll(multiply(again))

@@ -26,7 +26,8 @@ WINDOW = 50
 GRAM = 24                   # bytes of a gram, at most 24
 SLICE = 1 << 23             # bytes whose windows are anchored at a time
 HOLDERS = 1000              # an anchor with more documents is replaced by its single windows
-SYMBOLS_AT_ONCE = 1_000_000
+SYMBOLS_AT_ONCE = 500_000
+TEXTS_AT_ONCE = 1000
 STRETCH_BYTES = 64_000_000  # text that one task sorts
 NO_ID = -2 ** 63
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -157,7 +158,7 @@ def repeated_spans(texts: DataFrame, window: int, n_bytes: int, holders: int) ->
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Send a stretch on once; where a larger id repeats it here, all of it is known to go."""
-        for batch in batches:
+        for batch in (x[lo:lo + TEXTS_AT_ONCE] for x in batches for lo in range(0, len(x), TEXTS_AT_ONCE)):
             first, sent, known = {}, [], []
             for row in stretches_of(batch.sort_values("doc_id")):
                 _, doc, start, piece = row

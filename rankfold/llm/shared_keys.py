@@ -13,8 +13,8 @@ import numpy as np
 import pandas as pd
 
 PACKED = "bin int, n int, packed array<binary>"
-KEYS_AT_ONCE = 1_000_000    # keys that a task sorts together
-KEYS_PER_BIN = 1_000_000    # keys of a range, which one task reads
+KEYS_AT_ONCE = 500_000    # keys that a task sorts together
+KEYS_PER_BIN = 500_000    # keys of a range, which one task reads
 
 
 def squeeze(numbers: np.ndarray) -> bytes:
