@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.operators.indexing import dense_index
-from rankfold.session import BROADCAST_LIMIT_BYTES, materialize, new_run_dir
+from rankfold.session import BROADCAST_LIMIT_BYTES, materialize, new_run_dir, setting
 
 FANOUT = 3
 LEVELS = 6                  # levels between a stored node and its ancestor
@@ -190,16 +190,9 @@ def check_rows(manifest: Manifest, docs: DataFrame, key: str = "doc_id") -> Data
     nodes = manifest.nodes.select("node", "parent", "before", "after")
     if manifest.n_nodes * (64 * LEVELS + 64) <= BROADCAST_LIMIT_BYTES:
         nodes = F.broadcast(nodes)
-    limit = spark.conf.get(ROW_LIMIT, None)
-    spark.conf.set(ROW_LIMIT, "-1")  # every row climbs
-    try:
+    with setting(spark, ROW_LIMIT, "-1"):  # every row climbs
         climbed = materialize(spark.sql(CLIMB_SQL, rows=rows.where("leaf is not null"), nodes=nodes,
                                         root=manifest.root), new_run_dir(spark, "climbed"))
-    finally:
-        if limit is None:
-            spark.conf.unset(ROW_LIMIT)
-        else:
-            spark.conf.set(ROW_LIMIT, limit)
     checked = climbed.join(manifest.sources, "tree").select(
         "doc_id", "leaf", "subroot", F.lit(manifest.digest).alias("root"), "proof_sha256", "folded_root",
         (F.col("folded_root") == manifest.digest).alias("verified"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rankfold.llm.jaccard_join import mix
 from rankfold.llm.shared_keys import PACKED, bins_for, in_bulk, receive, send
 from rankfold.llm.suffix_array import runs, sort_suffixes
-from rankfold.session import broadcast_if_bounded, materialize, new_run_dir, shuffle_partitions
+from rankfold.session import broadcast_if_bounded, materialize, new_run_dir, setting, shuffle_partitions
 
 WINDOW = 50
 GRAM = 24                   # bytes of a gram, at most 24
@@ -29,7 +29,15 @@ HOLDERS = 1000              # an anchor with more documents is replaced by its s
 SYMBOLS_AT_ONCE = 500_000
 TEXTS_AT_ONCE = 1000
 STRETCH_BYTES = 64_000_000  # text that one task sorts
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 NO_ID = -2 ** 63
+SPANS = """transform(coalesce(arrays_zip(start, length), array()),
+                     s -> named_struct('start', s.start, 'length', s.length))"""
+# What stands before each span and behind the last.
+KEPT = """aggregate(spans, named_struct('at', 1L, 'kept', X''),
+    (a, s) -> named_struct('at', s.start + s.length + 1,
+                           'kept', concat(a.kept, substring(text, int(a.at), int(s.start + 1 - a.at)))),
+    a -> concat(a.kept, substring(text, int(a.at))))"""
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -158,7 +166,7 @@ def repeated_spans(texts: DataFrame, window: int, n_bytes: int, holders: int) ->
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Send a stretch on once; where a larger id repeats it here, all of it is known to go."""
-        for batch in (x[lo:lo + TEXTS_AT_ONCE] for x in batches for lo in range(0, len(x), TEXTS_AT_ONCE)):
+        for batch in batches:
             first, sent, known = {}, [], []
             for row in stretches_of(batch.sort_values("doc_id")):
                 _, doc, start, piece = row
@@ -238,25 +246,20 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     later = broadcast_if_bounded(copies.select("id"), copies.count(), 32)
     texts = source.where(size >= window).join(later, "id", "left_anti").select(F.col("id").alias("doc_id"), "text")
     n_bytes = digests.agg(F.sum("n")).first()[0] or 0
-    spans = repeated_spans(texts, window, n_bytes, holders).unionAll(copies.select("id", F.lit(0).cast("long"), "n"))
-    spans = materialize(spans.groupBy(F.col("doc_id").alias("id")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("found")), f"{folder}/spans")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans, kept = [], []
-            for body, start, length in zip(batch["text"], batch["start"], batch["length"]):
-                start = start.astype(np.int64)
-                reach = np.maximum.accumulate(start + length)
-                new = np.flatnonzero(np.append(True, start[1:] > reach[:-1])[:len(start)])
-                gone = np.stack([start[new], reach[np.append(new[1:], len(start))[:len(new)] - 1]], axis=1).tolist()
-                edges = [0, *[edge for span in gone for edge in span], len(body)]
-                spans.append([{"start": a, "length": b - a} for a, b in gone])
-                kept.append(b"".join([body[a:b] for a, b in zip(edges[::2], edges[1::2])]))
-            yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["text"].map(len), "spans": spans, "kept": kept})
-
-    none = F.array().cast("array<bigint>")
-    result = source.join(spans, "id", "left").select(
-        "id", "text", *[F.coalesce(f"found.{c}", none).alias(c) for c in ("start", "length")]).mapInPandas(
-        cut, "id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary")
-    return result.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")
+            docs = np.repeat(np.arange(len(batch)), batch["start"].map(len))
+            joined = join_windows(docs, *[np.concatenate([*batch[c], np.zeros(0, np.int64)]) for c in ("start", "length")])
+            edges = np.searchsorted(joined["doc_id"], np.arange(1, len(batch)))
+            yield pd.DataFrame({"id": batch["id"], **{c: np.split(joined[c].to_numpy(), edges) if len(batch) else []
+                                                      for c in ("start", "length")}})
+
+    with setting(spark, BATCH_ROWS, str(TEXTS_AT_ONCE)):
+        spans = repeated_spans(texts, window, n_bytes, holders).unionAll(copies.select("id", F.lit(0).cast("long"), "n"))
+        spans = materialize(spans.groupBy(F.col("doc_id").alias("id")).agg(
+            F.collect_list("start").alias("start"), F.collect_list("length").alias("length")).mapInPandas(
+            join_spans, "id long, start array<long>, length array<long>"), f"{folder}/spans")
+    return source.join(spans, "id", "left").select(
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"), size.alias("n_bytes"), F.expr(SPANS).alias("spans"), "text"
+    ).withColumn("kept", F.expr(KEPT)).drop("text")
