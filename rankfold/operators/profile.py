@@ -101,3 +101,21 @@ def approx_popular_items(ratings: DataFrame, report_share: float = 0.0075,
         F.count(F.lit(1)).alias("total"))
     rows = found.select(F.inline("top"), "total").where(F.col("count") >= report_share * F.col("total"))
     return rows.select(F.col("item").alias("movie_id"), F.col("count").cast("double").alias("n_rows_est"))
+
+
+def ratings_report(ratings: DataFrame) -> DataFrame:
+    """Ratings and users by type, month (UTC) and whole score, with all subtotals.
+
+    ``by_type``, ``by_month`` and ``by_score`` tell a subtotal (false) from a null value (true). Rows
+    with equal ``rating_id`` are one rating. Each user's ratings are counted before the eight groupings
+    are formed, so these read far fewer rows.
+    """
+    month = F.date_trunc("month", F.to_utc_timestamp("rating_timestamp", F.current_timezone())).cast("date")
+    score = F.floor(F.when(~F.isnan("rating"), F.col("rating"))).cast("double")
+    keys = ["type", "month", "score"]
+    once = ratings.select("rating_id", "user_id", "type", month.alias("month"), score.alias("score")
+                          ).dropDuplicates(["rating_id"])
+    per_user = once.groupBy(*keys, "user_id").agg(F.count("*").alias("n"))
+    return per_user.cube(*keys).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in keys], F.sum("n").alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users")).select(*[f"by_{c}" for c in keys], *keys, "n_ratings", "n_users")

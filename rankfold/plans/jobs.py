@@ -429,6 +429,18 @@ def orphan_ratings_report(spark, folder):
     return report(_ratings(spark, folder), read_table(spark, folder, "movies"))
 
 
+def ratings_report(spark, folder):
+    """Ratings and users by type, month and score, with all subtotals and the grand total."""
+    from rankfold.operators.profile import ratings_report as report
+    return report(_ratings(spark, folder))
+
+
+def keep_core_ratings(spark, folder, threshold: int = 1):
+    """Latest ratings among users and movies that all keep more than ``threshold`` of each other."""
+    from rankfold.plans.prepare import keep_core
+    return keep_core(_latest(spark, folder), threshold)
+
+
 def approx_item_support(spark, folder):
     """Estimated distinct users per movie from HyperLogLog++ sketches."""
     from rankfold.operators.profile import approx_item_support as est

@@ -381,3 +381,14 @@ SELECT count(*) AS n_triples,
        CAST(sum(CASE WHEN coalesce(pi.p, 0) > coalesce(pj.p, 0) THEN 1 ELSE 0 END) AS BIGINT) AS n_correct,
        sum(CASE WHEN coalesce(pi.p, 0) > coalesce(pj.p, 0) THEN 1 ELSE 0 END)::DOUBLE / count(*) AS accuracy
 FROM bag b LEFT JOIN pop pi ON pi.i = b.i LEFT JOIN pop pj ON pj.i = b.j"""
+
+RATINGS_REPORT_SQL = """
+WITH once AS (
+  SELECT DISTINCT rating_id, user_id, type,
+         CAST(date_trunc('month', CAST(rating_timestamp AS TIMESTAMP)) AS DATE) AS month,
+         CASE WHEN NOT isnan(rating) THEN floor(rating) END AS score
+  FROM ratings)
+SELECT grouping(type) = 0 AS by_type, grouping(month) = 0 AS by_month, grouping(score) = 0 AS by_score,
+       type, month, score, count(DISTINCT rating_id) AS n_ratings, count(DISTINCT user_id) AS n_users
+FROM once GROUP BY CUBE (type, month, score)
+"""

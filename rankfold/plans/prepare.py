@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankfold.operators import prepare as P
 from rankfold.session import materialize, new_run_dir
@@ -53,3 +54,27 @@ def prepare_interactions(ratings: DataFrame, support_threshold: int = 1,
     inter = P.index_interactions(encoded, f"{run_dir}/interactions")
     return Prepared(inter.df, users.df, items.df, inter.count, users.count, items.count,
                     user_col, item_col, run_dir)
+
+
+def keep_core(latest: DataFrame, threshold: int = 1, user_col: str = "user_id", item_col: str = "movie_id") -> DataFrame:
+    """The largest part of ``latest`` in which every user has more than ``threshold`` movies and every
+    movie more than ``threshold`` users.
+
+    Dropping a user can leave a movie with too few, and the other way round, so users and movies below
+    the limit go in turns until none is left. Each turn writes the shrunken table and reads it again.
+    """
+    spark = latest.sparkSession
+    folder = new_run_dir(spark, "core")
+    pairs = materialize(latest, f"{folder}/turn=0")
+    left, turn = pairs.count(), 0
+    while left:
+        turn += 1
+        for key in (user_col, item_col):
+            few = pairs.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") <= threshold)
+            # Written, so that a movie with very many users is split in the join.
+            pairs = pairs.join(materialize(few.select(key), f"{folder}/{key}-turn={turn}"), key, "left_anti")
+        pairs = materialize(pairs.select(*latest.columns), f"{folder}/turn={turn}")
+        before, left = left, pairs.count()
+        if left == before:
+            break
+    return pairs

@@ -64,6 +64,7 @@ CASES = {
     "score_requests_with_model": (jobs.score_requests_with_model, jobs_sql.SCORE_REQUESTS_WITH_MODEL_SQL),
     "evaluate_saved_model": (jobs.evaluate_saved_model, jobs_sql.EVALUATE_SAVED_MODEL_SQL),
     "recommend_top_items": (jobs.recommend_top_items, jobs_sql.RECOMMEND_TOP_ITEMS_SQL),
+    "ratings_report": (jobs.ratings_report, jobs_sql.RATINGS_REPORT_SQL),
     "popularity_baseline_accuracy": (jobs.popularity_baseline_accuracy,
                                      jobs_sql.POPULARITY_BASELINE_ACCURACY_SQL),
 }
