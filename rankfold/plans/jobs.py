@@ -20,7 +20,7 @@ from rankfold.operators import prepare as P
 from rankfold.operators import sampling as S
 from rankfold.plans.prepare import Prepared, prepare_interactions
 from rankfold.plans import training as TR
-from rankfold.session import new_run_dir
+from rankfold.session import materialize, new_run_dir
 from rankfold.sources import sinks
 from rankfold.sources.tables import activity_as_ratings, purchases_as_ratings, read_table
 
@@ -91,7 +91,9 @@ def supported_items(spark, folder):
 def keep_supported(spark, folder):
     """Latest ratings of supported movies."""
     latest = _latest(spark, folder)
-    return P.keep_supported(latest, P.supported_items(latest, 1))
+    # Written, so that a movie with very many users is split in the join.
+    supported = materialize(P.supported_items(latest, 1), new_run_dir(spark, "supported"))
+    return P.keep_supported(latest, supported)
 
 
 def index_items(spark, folder):
@@ -488,10 +490,11 @@ def load_model_checked(spark, folder):
 def score_requests_with_model(spark, folder):
     """Each distinct request scored with the saved model, or the reason it cannot be."""
     from rankfold.operators.serving import score_requests, write_scores
-    users, items = _model(spark, folder)
     out = new_run_dir(spark, "scored_requests")
-    write_scores(score_requests(read_table(spark, folder, "score_requests"), users, items, CONFIG.k), out)
-    return spark.read.parquet(out)
+    # Written, so that a movie with very many requests is split in the join.
+    users, items = (materialize(x, f"{out}/{name}") for name, x in zip(("users", "items"), _model(spark, folder)))
+    write_scores(score_requests(read_table(spark, folder, "score_requests"), users, items, CONFIG.k), f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
 
 
 def evaluate_saved_model(spark, folder):
@@ -526,7 +529,6 @@ def fold_in_new_users(spark, folder):
     """
     from rankfold.operators.fold_in import fold_in_users, write_with_new_users
     from rankfold.operators.serving import rated_pairs
-    from rankfold.session import materialize
     users, items = _finite_model(spark, folder)
     both = _ratings(spark, folder).unionByName(read_table(spark, folder, "new_ratings"))
     out = new_run_dir(spark, "fold_in_new_users")

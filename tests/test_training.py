@@ -126,6 +126,26 @@ def test_failed_swap_keeps_the_earlier_model(spark, monkeypatch):
     assert sorted(map(str, sinks.read_saved_model(spark, path).collect())) == before
 
 
+def test_model_survives_a_kill_between_the_renames(spark, monkeypatch):
+    p = prepare_interactions(small(spark), 1)
+    uf, itf = FA.init_user_factors(p.user_index, 3, 1), FA.init_item_factors(p.item_index, 3, 1)
+    root = tempfile.mkdtemp(prefix="model-test-")
+    before = sorted(map(str, sinks.read_saved_model(
+        spark, sinks.save_model(uf, itf, p.user_index, p.item_index, root)).collect()))
+    rename = sinks.fs.rename
+
+    def killed(session, src, dst):
+        if os.path.exists(f"{root}/model"):
+            return rename(session, src, dst)
+        raise KeyboardInterrupt  # no handler runs, as in a killed process
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks.fs, "rename", killed)
+        with pytest.raises(KeyboardInterrupt):
+            sinks.save_model(uf, itf, p.user_index, p.item_index, root)
+    assert not os.path.exists(f"{root}/model")
+    assert sorted(map(str, sinks.read_saved_model(spark, sinks.restore_model(spark, root)).collect())) == before
+
+
 def test_resume_after_a_stop_within_a_step(spark):
     """What a stopped step wrote, a half or a whole snapshot or half a progress file, is in nobody's way."""
     p = prepare_interactions(small(spark), 1)
