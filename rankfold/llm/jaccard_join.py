@@ -27,6 +27,7 @@ from rankfold.session import materialize, new_run_dir, shuffle_partitions
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 SMALL = 3  # blocks of fewer n-grams are often equal by chance
 GRAMS_PER_TASK = 2_000_000
+EARLY_KEYS = 4  # block keys by which a document meets its near copies before all keys are compared
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -138,29 +139,41 @@ def ngram_jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "
             sets = [ngram_set(x, n) for x in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(x) for x in sets],
-                "set_hash": [int(mix(x).sum(dtype=np.uint64).astype(np.int64)) for x in sets]})
+                "set_hash": [int(mix(x).sum(dtype=np.uint64).astype(np.int64)) for x in sets],
+                "keys": [np.sort(block_keys(x, percent))[:EARLY_KEYS].view(np.int64) for x in sets]})
 
-    described = materialize(source.mapInPandas(describe, "doc_id long, n_shingles long, set_hash long"),
+    described = materialize(source.mapInPandas(describe, "doc_id long, n_shingles long, set_hash long, keys array<long>"),
                             new_run_dir(spark, "ngram-sets"))
     some = described.where("n_shingles > 0 and doc_id is not null")
-    # Documents with equal sets: the first stands for all. Written, so that large classes are split.
-    classes = materialize(some.groupBy("set_hash", "n_shingles").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
-        new_run_dir(spark, "equal-sets"))
-    copies = materialize(some.join(classes, ["set_hash", "n_shingles"]).where("doc_id != first").select(
-        "doc_id", "first").distinct(), new_run_dir(spark, "copies"))
-    met = links_by_blocks(source, n, percent, described.agg(F.sum("n_shingles")).first()[0] or 0)
-    for end in ("a", "b"):
-        met = met.join(copies.withColumnRenamed("doc_id", end), end, "left").withColumn(
-            end, F.coalesce("first", end)).drop("first")
-    candidates = connected_components(met)
+    copies = equal_to_first(some, ["set_hash", "n_shingles"])
+    # Most near copies have one of their smallest keys in common. Joined by those, they count as one
+    # document where all keys are compared; copies with equal sets have the same keys and stay out.
+    early = connected_components(equal_to_first(some.select("doc_id", F.explode("keys").alias("key")), ["key"]))
+    joined = materialize(early.join(copies, F.col("node") == F.col("b"), "left").select(
+        F.col("node").alias("doc_id"), "component", F.isnotnull("b").alias("copy")), new_run_dir(spark, "near-copies"))
+    distinct = source.join(joined, "doc_id", "left").where("copy is null or not copy").select(
+        F.coalesce("component", "doc_id").alias("doc_id"), "text")
+    met = links_by_blocks(distinct, n, percent, described.agg(F.sum("n_shingles")).first()[0] or 0)
+    candidates = connected_components(met.unionAll(
+        joined.where("not copy").select(F.col("component").alias("a"), F.col("doc_id").alias("b"))))
     linked = link_candidates(source, candidates, described, n, percent, grams_per_task)
-    links = linked.unionAll(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    components = connected_components(links)
+    components = connected_components(linked.unionAll(copies))
     return described.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def equal_to_first(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``(a, b)``: the smallest ``doc_id`` of rows that are equal in ``keys``, with each of the others.
+
+    The smallest ids are written before they are joined, so that Spark can split large groups.
+    """
+    spark = rows.sparkSession
+    first = materialize(rows.groupBy(*keys).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where(
+        "a < last").drop("last"), new_run_dir(spark, "first-of-equals"))
+    return materialize(rows.join(first, keys).where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct(),
+                       new_run_dir(spark, "equals"))
+
+
 def links_by_blocks(source: DataFrame, n: int, percent: int, n_grams: int) -> DataFrame:
     """``(a, b)``: documents with an equal column block, each linked to the first that holds it.
 
