@@ -596,3 +596,16 @@ def popularity_baseline_accuracy(spark, folder):
     """Share of evaluation triples the popularity scorer (distinct users per movie) orders right."""
     p = _prepared(spark, folder)
     return G.popularity_accuracy(_bag(p), p.interactions)
+
+
+def score_request_outcomes(spark, folder):
+    """What each score request's user had rated last, and when they then rated the requested movie."""
+    from rankfold.operators.in_time import request_outcomes
+    ratings = _ratings(spark, folder).unionByName(read_table(spark, folder, "new_ratings"))
+    return request_outcomes(read_table(spark, folder, "score_requests"), ratings)
+
+
+def movies_rated_together(spark, folder):
+    """Pairs of movies that users rated within an hour of each other, with the number of users."""
+    from rankfold.operators.in_time import rated_together
+    return rated_together(_ratings(spark, folder))

@@ -392,3 +392,28 @@ SELECT grouping(type) = 0 AS by_type, grouping(month) = 0 AS by_month, grouping(
        type, month, score, count(DISTINCT rating_id) AS n_ratings, count(DISTINCT user_id) AS n_users
 FROM once GROUP BY CUBE (type, month, score)
 """
+
+SCORE_REQUEST_OUTCOMES_SQL = """
+WITH rated AS (
+  SELECT user_id, movie_id, rating_timestamp AS t FROM ratings
+  UNION SELECT user_id, movie_id, rating_timestamp FROM new_ratings),
+requests AS (SELECT DISTINCT request_id, user_id, movie_id, requested_at FROM score_requests),
+before AS (
+  SELECT request_id, e.movie_id, e.t FROM requests r JOIN rated e ON e.user_id = r.user_id AND e.t < r.requested_at
+  WHERE e.movie_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY e.t DESC, e.movie_id DESC) = 1),
+later AS (
+  SELECT request_id, min(e.t) AS t FROM requests r
+  JOIN rated e ON e.user_id = r.user_id AND e.movie_id = r.movie_id AND e.t >= r.requested_at GROUP BY request_id)
+SELECT r.request_id, r.user_id, r.movie_id, r.requested_at, b.movie_id AS last_movie_id,
+       b.t AS last_rated_at, l.t AS rated_at
+FROM requests r LEFT JOIN before b USING (request_id) LEFT JOIN later l USING (request_id)
+"""
+
+MOVIES_RATED_TOGETHER_SQL = """
+WITH rated AS (SELECT DISTINCT user_id, movie_id, rating_timestamp AS t FROM ratings)
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(DISTINCT a.user_id) AS n_users
+FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+  AND b.t BETWEEN a.t - INTERVAL 1 HOUR AND a.t + INTERVAL 1 HOUR
+GROUP BY a.movie_id, b.movie_id
+"""

@@ -65,6 +65,8 @@ CASES = {
     "evaluate_saved_model": (jobs.evaluate_saved_model, jobs_sql.EVALUATE_SAVED_MODEL_SQL),
     "recommend_top_items": (jobs.recommend_top_items, jobs_sql.RECOMMEND_TOP_ITEMS_SQL),
     "ratings_report": (jobs.ratings_report, jobs_sql.RATINGS_REPORT_SQL),
+    "score_request_outcomes": (jobs.score_request_outcomes, jobs_sql.SCORE_REQUEST_OUTCOMES_SQL),
+    "movies_rated_together": (jobs.movies_rated_together, jobs_sql.MOVIES_RATED_TOGETHER_SQL),
     "popularity_baseline_accuracy": (jobs.popularity_baseline_accuracy,
                                      jobs_sql.POPULARITY_BASELINE_ACCURACY_SQL),
 }
