@@ -7,6 +7,9 @@ run can resume. A small progress file per finished step records its snapshot and
 stop in the middle of a step leaves those of the previous steps untouched, and every attempt writes
 to folders of its own, so what a stopped one left behind is in nobody's way.
 
+Large factor tables are stored in files that hold a range of ids each. A step reads only the files
+with rows of its batch; the rows that the loss needs are the same all along and are kept apart.
+
 Batches of many steps (all of them for typical runs) are drawn by one distributed sampling job, so
 the interaction table is joined once rather than once per step. Sampling is a
 pure function of (seed, step), so a resumed run uses exactly the batches an unbroken run would.
@@ -20,7 +23,7 @@ import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +53,10 @@ FACTOR_SCHEMA = T.StructType([
     T.StructField("b", T.DoubleType(), True),
 ])
 
+# Ids per file of a large factor table: small enough for a batch to miss most files of a table with
+# many more users than a batch has triples, large enough (about 4 MB at k = 25) to be read in one go.
+IDS_PER_FILE = 16_384
+
 
 @dataclass
 class TrainResult:
@@ -74,14 +81,29 @@ def _snapshot_path(run_dir: str, step: int, attempt: str, kind: str = "base") ->
     return f"{run_dir}/factors/{kind}-step={step:08d}-{attempt}"
 
 
-def _write_factors(factors: DataFrame, path: str) -> DataFrame:
-    # Partitioned by entity: reading user or item factors lists only that folder.
-    factors.write.mode("errorifexists").partitionBy("entity").parquet(path)
+def _write_factors(factors: DataFrame, path: str, ranges: bool = False) -> DataFrame:
+    """Store factors by entity and, with ``ranges``, in one file per range of ids."""
+    # Reading user or item factors lists only that folder.
+    folders = ["entity"]
+    if ranges:
+        folders.append("range")
+        factors = factors.withColumn("range", id_range()).repartition(*folders)
+    factors.write.mode("errorifexists").partitionBy(*folders).parquet(path)
     return read_factors(factors.sparkSession, path)
 
 
+def id_range() -> Column:
+    """The name of a row's range, such as user-12: one column, so that files are picked exactly."""
+    return F.concat_ws("-", "entity", F.floor(F.col("id") / IDS_PER_FILE))
+
+
+def open_factors(spark: SparkSession, path: str) -> DataFrame:
+    """Factors with the column ``range`` if they are stored by it."""
+    return spark.read.schema(FACTOR_SCHEMA).parquet(path)
+
+
 def read_factors(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACTOR_SCHEMA).parquet(path).select("entity", "id", "v", "b")
+    return open_factors(spark, path).select("entity", "id", "v", "b")
 
 
 def triple_ids(triples: DataFrame) -> DataFrame:
@@ -98,54 +120,49 @@ class FactorState:
 
     The current value of an entity is its delta row when it has one, else its base row. A step
     only writes the delta (bounded by the batches since the base); every ``compact_every`` steps
-    the delta is folded into a new base.
+    the delta is folded into a new base. ``judged`` holds the base's rows that the loss reads.
     """
 
     base: str
     delta: str | None
     delta_rows: int = 0
+    judged: str | None = None
 
-    def paths(self) -> dict:
-        return {"base": self.base, "delta": self.delta, "delta_rows": self.delta_rows}
 
+def pick_factors(base: DataFrame, ids: DataFrame, max_ids: int) -> DataFrame:
+    """The rows of ``base`` with the given ids (entity, id).
 
-def _gather(spark: SparkSession, state: FactorState, ids: DataFrame, max_ids: int) -> DataFrame:
-    """Current factor rows of the given ids: one scan of the base, filtered by a broadcast id list."""
-    keys = broadcast_if_bounded(ids, max_ids, 64)
-    base = read_factors(spark, state.base).join(keys, on=["entity", "id"], how="left_semi")
-    if state.delta is None:
-        return base
-    delta = (read_factors(spark, state.delta).join(keys, on=["entity", "id"], how="left_semi")
-             .select("entity", "id", F.col("v").alias("_dv"), F.col("b").alias("_db"),
-                     F.lit(True).alias("_in")))
-    j = base.join(broadcast_if_bounded(delta, max_ids, 400), on=["entity", "id"], how="left")
-    changed = F.col("_in").isNotNull()
-    return j.select("entity", "id", F.when(changed, F.col("_dv")).otherwise(F.col("v")).alias("v"),
-                    F.when(changed, F.col("_db")).otherwise(F.col("b")).alias("b"))
+    The list of ids is broadcast if ``max_ids`` allows it. Of a base stored by ranges of ids, Spark
+    then opens only the files of ranges that occur in the list.
+    """
+    on = ["entity", "id"]
+    if "range" in base.columns:
+        on, ids = [*on, "range"], ids.withColumn("range", id_range())
+    return base.join(broadcast_if_bounded(ids, max_ids, 64), on, "left_semi").select("entity", "id", "v", "b")
 
 
-def current_factors(spark: SparkSession, state: FactorState) -> DataFrame:
-    """All factor rows as of the state (base with the delta rows replacing theirs)."""
-    base = read_factors(spark, state.base)
-    if state.delta is None:
-        return base
-    delta = read_factors(spark, state.delta).select(
-        "entity", "id", F.col("v").alias("_dv"), F.col("b").alias("_db"), F.lit(True).alias("_in"))
-    bound = max(state.delta_rows, 1)
-    j = base.join(broadcast_if_bounded(delta, bound, 400), on=["entity", "id"], how="left")
-    changed = F.col("_in").isNotNull()
-    return j.select("entity", "id", F.when(changed, F.col("_dv")).otherwise(F.col("v")).alias("v"),
-                    F.when(changed, F.col("_db")).otherwise(F.col("b")).alias("b"))
+def _overlay(rows: DataFrame, changed: DataFrame, bound: int) -> DataFrame:
+    """``rows`` with those of ``changed`` (at most ``bound``) replacing theirs."""
+    delta = changed.select("entity", "id", F.col("v").alias("_dv"), F.col("b").alias("_db"),
+                           F.lit(True).alias("_in"))
+    j = rows.join(broadcast_if_bounded(delta, max(bound, 1), 400), on=["entity", "id"], how="left")
+    hit = F.col("_in").isNotNull()
+    return j.select("entity", "id", F.when(hit, F.col("_dv")).otherwise(F.col("v")).alias("v"),
+                    F.when(hit, F.col("_db")).otherwise(F.col("b")).alias("b"))
 
 
-def _loss_of(bag: DataFrame, gathered: DataFrame, cfg: RankConfig, bag_size: int, step: int,
-             gathered_rows: int):
-    r = evaluation_loss(bag, None, None, cfg, bag_size, gathered_rows, combined=gathered).first()
-    return [step, r["ranking_loss"], r["penalty"], r["loss"]]
+def _as_of(spark: SparkSession, state: FactorState, rows: DataFrame) -> DataFrame:
+    """Rows of the state's base with their current values."""
+    return rows if state.delta is None else _overlay(rows, read_factors(spark, state.delta), state.delta_rows)
+
+
+def current_factors(spark: SparkSession, state: FactorState) -> DataFrame:
+    """All factor rows as of the state (base with the delta rows replacing theirs)."""
+    return _as_of(spark, state, read_factors(spark, state.base))
 
 
 def _save_progress(spark, run_dir, step, state: FactorState, loss, cfg, extra):
-    doc = {"step": step, "state": state.paths(), "loss": loss, "config": asdict(cfg)}
+    doc = {"step": step, "state": asdict(state), "loss": loss, "config": asdict(cfg)}
     doc.update(extra)
     fs.write_text(spark, f"{run_dir}/progress/step-{step:08d}.json", json.dumps(doc))
 
@@ -187,12 +204,12 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
           keep_snapshots: int = 2, _resume: dict | None = None) -> TrainResult:
     """Run ``cfg.steps`` steps from the given factors; one loss row per iteration 0..T.
 
-    After step t the rows that the evaluation bag and the batch of step t + 1 read are gathered
-    in one filtered scan of the base snapshot and written (a table bounded by bag + batch); the
-    loss of iteration t and the updates of step t + 1 both read that small table. A step writes
-    only the changed rows (the delta). ``stop_after`` ends the run after that step (an
-    interruption stand-in); :func:`resume` continues it exactly. Snapshots written by this call
-    are removed once newer ones exist, keeping ``keep_snapshots`` of each kind.
+    Small factor tables are rewritten at every step. Of large ones a step reads the files that
+    hold rows of its batch and writes only the changed rows (the delta); the rows that the
+    evaluation bag reads are copied once per base snapshot, and the loss is taken from that copy
+    and the delta. ``stop_after`` ends the run after that step (an interruption stand-in);
+    :func:`resume` continues it exactly. Snapshots written by this call are removed once newer ones
+    exist, keeping ``keep_snapshots`` of each kind.
     """
     cfg.validate()
     spark = prepared.interactions.sparkSession
@@ -203,13 +220,11 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
         raise SamplingError("no valid negative exists: every user has rated every movie")
     extra = {"bag": f"{run_dir}/bag", "bag_size": bag_size}
     attempt = uuid.uuid4().hex[:8]
-    made: dict[str, list[str]] = {"base": [], "delta": []}
-    cached: list[DataFrame] = []
+    made: dict[str, list[str]] = {"base": [], "delta": [], "judged": []}
     timings = {"step_seconds": [], "sample_seconds": 0.0}
     last = cfg.steps if stop_after is None else min(cfg.steps, stop_after)
     batches = _Batches(prepared, cfg, acceptance, cfg.steps, run_dir, timings)
     bag_ids = materialize(triple_ids(bag).distinct(), f"{run_dir}/bag_ids-{time.time_ns()}")
-    id_bound = bag_size * 3 + cfg.batch_size * 3
     compact_every = cfg.compaction_interval(prepared.n_users + prepared.n_items)
 
     def own(kind: str, path: str) -> None:
@@ -217,18 +232,6 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
         while len(made[kind]) > keep_snapshots:
             fs.delete_own(spark, made[kind].pop(0))
 
-    def gather_after(step: int, state: FactorState) -> DataFrame:
-        # Cached, not written: it is rebuilt exactly from written snapshots if a block is lost.
-        ids = bag_ids
-        if step < last:
-            ids = ids.unionByName(triple_ids(batches.get(step + 1)))
-        gathered = _gather(spark, state, ids, id_bound).persist(StorageLevel.MEMORY_AND_DISK)
-        gathered.count()
-        while cached:
-            cached.pop().unpersist()
-        cached.append(gathered)
-        return gathered
-
     entities = prepared.n_users + prepared.n_items
     # A factor table whose proven size fits the broadcast limit is broadcast whole (one exchange
     # per query); otherwise rows are looked up through broadcast id lists.
@@ -247,13 +250,30 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
             return [step, r["ranking_loss"], r["penalty"], r["loss"]]
     else:
         def loss_now(state: FactorState, step: int):
-            return _loss_of(bag, gather_after(step, state), cfg, bag_size, step, id_bound)
+            rows = _as_of(spark, state, read_factors(spark, state.judged))
+            r = evaluation_loss(bag, None, None, cfg, bag_size, 3 * bag_size, combined=rows).first()
+            return [step, r["ranking_loss"], r["penalty"], r["loss"]]
 
+    def new_base(factors: DataFrame, step: int) -> FactorState:
+        path = _snapshot_path(run_dir, step, attempt)
+        _write_factors(factors, path, ranges=compact_every != 1)
+        own("base", path)
+        return FactorState(path, None)
+
+    def keep_judged(state: FactorState, step: int) -> None:
+        """Open the base, and copy the rows that the loss reads unless that was done."""
+        nonlocal base
+        base = open_factors(spark, state.base)
+        if state.judged is None:
+            state.judged = _snapshot_path(run_dir, step, attempt, "judged")
+            _write_factors(pick_factors(base, bag_ids, 3 * bag_size), state.judged)
+            own("judged", state.judged)
+
+    base = None
     if _resume is None:
-        first = _snapshot_path(run_dir, 0, attempt)
-        _write_factors(combine_factors(user_factors, item_factors), first)
-        own("base", first)
-        state = FactorState(first, None, 0)
+        state = new_base(combine_factors(user_factors, item_factors), 0)
+        if compact_every != 1:
+            keep_judged(state, 0)
         losses = [loss_now(state, 0)]
         _save_progress(spark, run_dir, 0, state, losses[-1], cfg, extra)
         done = 0
@@ -262,21 +282,22 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
         losses = [list(r) for r in _resume["losses"]]
         done = int(_resume["step"])
         if compact_every != 1 and done < last:
-            gather_after(done, state)
+            keep_judged(state, done)
 
     for s in range(done + 1, last + 1):
         t1 = time.time()
         batch = batches.get(s)
         if compact_every == 1 and state.delta is None:
-            base = read_factors(spark, state.base)
-            updates = step_updates(batch, base, cfg, cfg.batch_size, whole)
-            path = _snapshot_path(run_dir, s, attempt)
-            _write_factors(apply_updates(base, updates, cfg.k, 3 * cfg.batch_size), path)
-            own("base", path)
-            state = FactorState(path, None, 0)
+            whole_base = read_factors(spark, state.base)
+            updates = step_updates(batch, whole_base, cfg, cfg.batch_size, whole)
+            state = new_base(apply_updates(whole_base, updates, cfg.k, 3 * cfg.batch_size), s)
         else:
-            gathered = cached[-1] if cached else gather_after(s - 1, state)
-            updates = step_updates(batch, gathered, cfg, cfg.batch_size, id_bound)
+            if base is None:
+                base = open_factors(spark, state.base)
+            # Cached, not written: it is rebuilt exactly from written snapshots if a block is lost.
+            gathered = _as_of(spark, state, pick_factors(base, triple_ids(batch), 3 * cfg.batch_size)
+                              ).persist(StorageLevel.MEMORY_AND_DISK)
+            updates = step_updates(batch, gathered, cfg, cfg.batch_size, 3 * cfg.batch_size)
             # One broadcast of the (at most 3B) updates serves both the update and the anti join.
             upd = broadcast_if_bounded(updates, 3 * cfg.batch_size, 48 + 8 * cfg.k)
             changed = _changed_rows(gathered, upd, cfg.k)
@@ -285,21 +306,19 @@ def train(prepared: Prepared, user_factors: DataFrame, item_factors: DataFrame,
                 old = read_factors(spark, state.delta).join(upd, on=["entity", "id"], how="left_anti")
                 changed = old.unionByName(changed)
             if s % compact_every == 0 or s == cfg.steps:
-                path = _snapshot_path(run_dir, s, attempt)
-                _write_factors(_fold(read_factors(spark, state.base), changed, delta_rows), path)
-                own("base", path)
-                state = FactorState(path, None, 0)
+                state = new_base(_overlay(read_factors(spark, state.base), changed, delta_rows), s)
+                if compact_every != 1:
+                    keep_judged(state, s)
             else:
                 path = _snapshot_path(run_dir, s, attempt, "delta")
                 _write_factors(changed, path)
                 own("delta", path)
-                state = FactorState(state.base, path, delta_rows)
+                state = FactorState(state.base, path, delta_rows, state.judged)
+            gathered.unpersist()
         losses.append(loss_now(state, s))
         _save_progress(spark, run_dir, s, state, losses[-1], cfg, extra)
         timings["step_seconds"].append(time.time() - t1)
 
-    while cached:
-        cached.pop().unpersist()
     users, items = split_factors(current_factors(spark, state))
     history = loss_history(spark, losses)
     return TrainResult(users, items, history, losses, run_dir, timings)
@@ -313,16 +332,6 @@ def _changed_rows(gathered: DataFrame, updates: DataFrame, k: int) -> DataFrame:
     return j.select("entity", "id", v.alias("v"), b.alias("b"))
 
 
-def _fold(base: DataFrame, changed: DataFrame, bound: int) -> DataFrame:
-    """Base rows with the changed rows replacing theirs."""
-    delta = changed.select("entity", "id", F.col("v").alias("_dv"), F.col("b").alias("_db"),
-                           F.lit(True).alias("_in"))
-    j = base.join(broadcast_if_bounded(delta, max(bound, 1), 400), on=["entity", "id"], how="left")
-    hit = F.col("_in").isNotNull()
-    return j.select("entity", "id", F.when(hit, F.col("_dv")).otherwise(F.col("v")).alias("v"),
-                    F.when(hit, F.col("_db")).otherwise(F.col("b")).alias("b"))
-
-
 def start_run(prepared: Prepared, cfg: RankConfig, run_dir: str | None = None,
               user_factors: DataFrame | None = None, item_factors: DataFrame | None = None):
     """Starting factors (random unless given) and the fixed evaluation bag of a new run."""

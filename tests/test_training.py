@@ -213,6 +213,24 @@ def test_delta_steps_equal_full_snapshots(spark):
     assert fa == fb
 
 
+def test_a_batch_reads_only_the_files_that_hold_its_rows(spark, tmp_path, monkeypatch):
+    """Files of all other ranges are overwritten with junk made up for the test."""
+    monkeypatch.setattr(TR, "IDS_PER_FILE", 10)
+    rows = [(e, i, [float(i)], 0.5) for e in ("user", "item") for i in range(1, 60)]
+    TR._write_factors(spark.createDataFrame(rows, TR.FACTOR_SCHEMA), f"{tmp_path}/base", ranges=True)
+    needed = {"user-1", "item-0", "item-4"}
+    for file in tmp_path.glob("base/*/*/*.parquet"):
+        if file.parent.name.removeprefix("range=") not in needed:
+            file.write_bytes(b"junk")
+            (file.parent / f".{file.name}.crc").unlink()
+    steps = spark.createDataFrame([(1, 17, 3, 44), (1, 12, 4, 3), (2, 50, 50, 50)], "step int, u long, i long, j long")
+    steps.write.parquet(f"{tmp_path}/steps")
+    batch = spark.read.parquet(f"{tmp_path}/steps").where("step = 1")
+    found = TR.pick_factors(TR.open_factors(spark, f"{tmp_path}/base"), TR.triple_ids(batch), 6).collect()
+    assert sorted((r["entity"], r["id"], r["v"][0]) for r in found) == [
+        ("item", 3, 3.0), ("item", 4, 4.0), ("item", 44, 44.0), ("user", 12, 12.0), ("user", 17, 17.0)]
+
+
 def test_resume_inside_delta_steps(spark):
     p = prepare_interactions(small(spark), 1)
     cfg = RankConfig(k=4, batch_size=40, steps=5, seed=9, sample_chunk=2, compact_every=4)
