@@ -1,7 +1,7 @@
 """A quality classifier trained by co-training on two views of a document.
 
-One view sees the text, the other the page's metadata. Over several rounds each labels unlabelled
-documents that it is sure about, and the other learns from them. At the end both views are
+One view sees the text, the other the page's metadata. Over several rounds each judges all unlabelled
+documents, and the other learns from those that it is sure about. At the end both views are
 calibrated on labelled documents held back from training, and combined.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.llm.mixing import uniform
+from rankfold.session import materialize, new_run_dir
 
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
@@ -61,32 +61,36 @@ def metadata_view(docs: DataFrame, columns: list[str]) -> Column:
 
 
 class View:
-    """Logistic regression on the presence of features, with a calibrated output."""
+    """Logistic regression on the presence of features."""
 
-    def __init__(self, features: pa.ListArray, min_documents: int = 5):
+    def __init__(self, min_documents: int):
+        self.min_documents = min_documents  # rarer features of a training set are left out
+        self.names, self.weights, self.bias = np.array([-1]), np.zeros(1), 0.0  # no hash is -1
+
+    def places(self, features: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and place in ``names`` of every known feature."""
         flat = features.flatten().to_numpy()
-        names, count = np.unique(flat, return_counts=True)
-        self.names, self.size = names[count >= min_documents], len(features)
-        lengths = np.diff(features.offsets.to_numpy())
-        used = np.isin(flat, self.names)
-        self.rows = np.repeat(np.arange(self.size, dtype=np.int32), lengths)[used]
-        self.cols = np.searchsorted(self.names, flat[used]).astype(np.int32)
-        self.weights, self.bias = np.zeros(len(self.names)), 0.0
-
-    def scores(self) -> np.ndarray:
-        return self.bias + np.bincount(self.rows, self.weights[self.cols], self.size)
-
-    def fit(self, target: np.ndarray, steps: int = 120, penalty: float = 2e-4) -> None:
-        """Learn from the rows whose target is not NaN, going on from the weights so far."""
-        known = ~np.isnan(target)
-        picked = known[self.rows]
-        rows, cols = self.rows[picked], self.cols[picked]
-        goal, n = np.where(known, target, 0), max(1, known.sum())
-        w, b = self.weights, self.bias
+        rows = np.repeat(np.arange(len(features)), np.diff(features.offsets.to_numpy()))
+        place = np.searchsorted(self.names, flat)
+        known = np.take(self.names, place, mode="clip") == flat
+        return rows[known], place[known]
+
+    def scores(self, features: pa.ListArray) -> np.ndarray:
+        rows, cols = self.places(features)
+        return self.bias + np.bincount(rows, self.weights[cols], len(features))
+
+    def fit(self, features: pa.ListArray, goal: np.ndarray, steps: int, penalty: float = 2e-4) -> None:
+        """Learn from documents of the classes ``goal`` (0 or 1), going on from the weights so far."""
+        names, count = np.unique(features.flatten().to_numpy(), return_counts=True)
+        names = np.union1d(self.names, names[count >= self.min_documents])
+        w, b = np.zeros(len(names)), self.bias
+        w[np.searchsorted(names, self.names)] = self.weights
+        self.names, n = names, len(goal)
+        rows, cols = self.places(features)
         mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
         for step in range(1, steps + 1):
-            p = 1 / (1 + np.exp(-(b + np.bincount(rows, w[cols], self.size))))
-            error = np.where(known, p - goal, 0) / n
+            p = 1 / (1 + np.exp(-(b + np.bincount(rows, w[cols], n))))
+            error = (p - goal) / n
             g = np.append(np.bincount(cols, error[rows], len(w)) + penalty * w, error.sum())
             mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
             move = 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
@@ -114,43 +118,77 @@ class QualityModel:
     bias: float
 
 
-def fit_by_cotraining(text: pa.ListArray, metadata: pa.ListArray, labels: np.ndarray, rounds: int = 4,
-                      sure: float = 0.97) -> QualityModel:
-    """Train both views; ``labels`` holds 1, 0 or NaN for unlabelled rows.
+VIEWS = ("text", "metadata")
+
+
+def packed(column: pa.ChunkedArray) -> pa.ListArray:
+    return column.combine_chunks().cast(pa.list_(pa.int32()))
+
 
-    Every fourth labelled row is held back for calibration. In each round a view's probability of
-    at least ``sure`` for either class becomes a pseudo-label for the other view.
+def sure_labels(unlabelled: DataFrame, views: dict[str, View], limits: dict[str, tuple[float, float]],
+                rows: int) -> dict[str, tuple[pa.ListArray, np.ndarray]]:
+    """For each view, documents that the other one is sure about: features and classes.
+
+    All unlabelled documents are judged where they lie. ``limits`` are the scores up to which a view
+    is sure of class 0, and from which of class 1. About ``rows`` of a view's sure documents are
+    drawn at random and returned; ``_draw`` holds the random numbers.
+    """
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in VIEWS:
+                score, (low, high) = views[name].scores(batch[name]), limits[name]
+                told = np.where(score >= high, 1.0, 0.0)
+                batch = batch.append_column(f"by_{name}", pa.array(told, mask=(score > low) & (score < high)))
+            yield batch
+    judged = unlabelled.mapInArrow(
+        judge, "text array<int>, metadata array<int>, _draw double, by_text double, by_metadata double")
+    counts = judged.agg(*[F.count(f"by_{name}") for name in VIEWS]).first()
+    found = {}
+    for learner, name, count in zip(VIEWS[::-1], VIEWS, counts):
+        drawn = judged.where(F.col(f"by_{name}").isNotNull() & (F.col("_draw") < rows / max(1, count))).select(
+            learner, f"by_{name}", "_draw").toArrow().sort_by("_draw")
+        found[learner] = packed(drawn[learner]), drawn[f"by_{name}"].to_numpy()
+    return found
+
+
+def fit_by_cotraining(labelled: dict[str, pa.ListArray], good: np.ndarray, unlabelled: DataFrame,
+                      rounds: int, sure: float, drawn_rows: int) -> QualityModel:
+    """Train both views on labelled documents and on what the other view is sure about.
+
+    Every fourth labelled document is held back for calibration.
     """
-    labelled = np.flatnonzero(~np.isnan(labels))
-    held = labelled[::4]
-    views = [View(text), View(metadata, 20)]
-    given = labels.copy()
-    given[held] = np.nan
-    open_rows = np.isnan(labels)
-    targets = [given.copy(), given.copy()]
+    held = np.arange(len(good)) % 4 == 0
+    views = {"text": View(5), "metadata": View(20)}
+    learned = {name: labelled[name].filter(pa.array(~held)) for name in VIEWS}
+    told = {}
     for turn in range(rounds):
-        found = []
-        for view, target in zip(views, targets):
-            view.fit(target, 40 if turn else 120)
-            score = view.scores()
-            scale, shift = fit_logistic(score[held, None], labels[held])
-            found.append(1 / (1 + np.exp(-np.clip(scale * score + shift, -30, 30))))
-        for target, p in zip(targets, found[::-1]):
-            target[open_rows] = np.where(p >= sure, 1.0, np.where(p <= 1 - sure, 0.0, np.nan))[open_rows]
-    both = np.column_stack([view.scores() for view in views])
-    *share, bias = fit_logistic(both[held], labels[held])
-    weights = [dict(zip(v.names.tolist(), (a * v.weights).tolist())) for v, a in zip(views, share)]
-    return QualityModel(*weights, float(bias + sum(a * v.bias for v, a in zip(views, share))))
+        limits = {}
+        for name, view in views.items():
+            more, classes = told.get(name, (learned[name][:0], np.zeros(0)))
+            view.fit(pa.concat_arrays([learned[name], more]), np.append(good[~held], classes), 40 if turn else 120)
+            scale, shift = fit_logistic(view.scores(labelled[name])[held, None], good[held])
+            edge = np.log(sure / (1 - sure))
+            limits[name] = ((-edge - shift) / scale, (edge - shift) / scale) if scale > 0 else (-np.inf, np.inf)
+        if turn < rounds - 1:
+            draw = F.pmod(F.col("_place") + turn / rounds, F.lit(1.0))  # other documents in every round
+            told = sure_labels(unlabelled.select(*VIEWS, draw.alias("_draw")), views, limits, drawn_rows)
+    both = np.column_stack([view.scores(labelled[name]) for name, view in views.items()])
+    *share, bias = fit_logistic(both[held], good[held])
+    weights = [dict(zip(v.names.tolist(), (a * v.weights).tolist())) for v, a in zip(views.values(), share)]
+    return QualityModel(*weights, float(bias + sum(a * v.bias for v, a in zip(views.values(), share))))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                       metadata: tuple[str, ...] = ("source", "lang", "n_chars"),
-                      labelled_rows: int = 8000, unlabelled_rows: int = 8000,
-                      seed: int = 11) -> QualityModel | None:
-    """Train on at most about ``labelled_rows`` and ``unlabelled_rows`` documents, chosen by hash.
+                      labelled_rows: int = 8000, rounds: int = 4, sure: float = 0.97,
+                      drawn_rows: int = 4000, seed: int = 11) -> QualityModel | None:
+    """Train on about ``labelled_rows`` labelled documents, chosen by hash, and all unlabelled ones.
 
     A document is good when ``labels`` gives it ``quality`` 1 and not ``toxic`` 1, and bad when it
-    has quality 0 or toxic 1; rows without either are unlabelled. None when only one class exists.
+    has quality 0 or toxic 1; rows without either are unlabelled. Between rounds each view judges
+    every unlabelled document. Of those that it gives a probability of at least ``sure`` for either
+    class, the other view learns from about ``drawn_rows``, others each time. None when only one
+    class exists.
     """
     marks = labels.groupBy(F.col(key).alias("_key")).agg(
         F.when((F.min("quality") == 0) | (F.max("toxic") == 1), 0.0)
@@ -159,20 +197,19 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     rows = docs.join(marks, F.col(key) == F.col("_key"), "left").select(
         F.col(text).alias("_text"), metadata_view(docs, columns).alias("metadata"), "_good",
         uniform(seed, F.col(key)).alias("_place"))
-    parts = []
-    for part, limit in ((rows.where("_good is not null"), labelled_rows),
-                        (rows.where("_good is null"), unlabelled_rows)):
-        share = limit / max(1, part.count())
-        parts.append(part.where(F.col("_place") < share))
-    sample = reduce(DataFrame.unionAll, parts).select(
-        text_view(F.col("_text")).alias("text"), "metadata", "_good", "_place"
-    ).toArrow()  # features stay packed numbers on the driver
-    sample = sample.take(np.argsort(sample["_place"].to_numpy()))
-    good = sample["_good"].cast("double").to_numpy().astype(float)
-    if len(np.unique(good[~np.isnan(good)][::4])) < 2:
+
+    def features(part: DataFrame) -> DataFrame:
+        return part.select(text_view(F.col("_text")).alias("text"), "metadata", "_good", "_place")
+
+    known = rows.where("_good is not null")
+    sample = features(known.where(F.col("_place") < labelled_rows / max(1, known.count()))
+                      ).toArrow().sort_by("_place")  # features stay packed numbers on the driver
+    good = sample["_good"].to_numpy()
+    if len(np.unique(good[::4])) < 2:
         return None
-    text_rows, metadata_rows = (sample[c].combine_chunks() for c in ("text", "metadata"))
-    return fit_by_cotraining(text_rows, metadata_rows, good)
+    unlabelled = materialize(features(rows.where("_good is null")), new_run_dir(docs.sparkSession, "unlabelled"))
+    return fit_by_cotraining({name: packed(sample[name]) for name in VIEWS}, good, unlabelled,
+                             rounds, sure, drawn_rows)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text",

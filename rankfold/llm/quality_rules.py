@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rankfold.llm.words import (NOT_BLANK, bind, lines_with_words, words,
                                 words_in_repeated_windows)
+from rankfold.session import materialize, new_run_dir
 
 SYMBOLS = r"[^#*$%&|<>]+"  # everything but the counted symbols
 
@@ -38,32 +39,40 @@ def text_statistics(text: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
                       min_documents: int = 10, host_share: float = 0.005) -> DataFrame:
-    """The boilerplate lines of every text: ``(_host, _text, _lines)``, a row per text.
+    """The boilerplate lines of every text: ``(_host, _text, _lines, _later)``, a row per text.
 
     A line with a word is boilerplate when more than ``min_documents`` documents and more than
     ``host_share`` of the documents of its host hold it. Documents with the same text count once
     on both sides, so copies of one document neither turn its own lines into boilerplate nor hide
-    that of others. ``_lines`` holds the hashes of the boilerplate lines. A null host is a host of
-    its own. Host and text are named by their hashes.
+    that of others. ``_lines`` holds the hashes of the boilerplate lines, ``_later`` those of them
+    that a text with a smaller hash holds too. A null host is a host of its own. Host and text are named by their hashes.
     """
     host_key, text_key = F.xxhash64(F.col(host)), F.xxhash64(F.col(text))
     worded = F.filter(plain_lines(F.col(text)), lambda x: x.rlike(NOT_BLANK))
     # One row per host, text and line: copies fold together before anything is counted.
     held = docs.select(host_key.alias("_host"), text_key.alias("_text"), F.explode(
         F.array_distinct(F.transform(worded, lambda x: F.xxhash64(x)))).alias("_line")).distinct()
-    counted = held.groupBy("_host", "_line").agg(F.count("*").alias("texts")).where(
-        F.col("texts") > min_documents)
+    counted = held.groupBy("_host", "_line").agg(
+        F.count("*").alias("texts"), F.min("_text").alias("_first")).where(F.col("texts") > min_documents)
     sizes = docs.select(host_key.alias("_host"), text_key.alias("_text")).distinct().groupBy("_host").agg(
         F.count("*").alias("documents"))
     common = counted.join(sizes, "_host").where(
-        F.col("texts") > host_share * F.col("documents")).select("_host", "_line")
+        F.col("texts") > host_share * F.col("documents")).select("_host", "_line", "_first")
     return held.join(common, ["_host", "_line"]).groupBy("_host", "_text").agg(
-        F.collect_set("_line").alias("_lines"))
+        F.collect_set("_line").alias("_lines"),
+        F.collect_set(F.when(F.col("_text") != F.col("_first"), F.col("_line"))).alias("_later"))
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """The text without the lines that have these hashes."""
+    lines = F.arrays_zip(F.split(text, "\n", -1).alias("line"), plain_lines(text).alias("plain"))
+    left = F.filter(lines, lambda x: ~F.array_contains(hashes, F.xxhash64(x["plain"])))
+    return F.array_join(F.transform(left, lambda x: x["line"]), "\n")
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text",
                         min_words: int = 50, max_repeat_percent: int = 50,
-                        min_left_percent: int = 50, **line_limits) -> DataFrame:
+                        min_left_percent: int = 50, copy_percent: int = 80, **line_limits) -> DataFrame:
     """Every row of ``docs`` with its statistics, its text without boilerplate, and a verdict.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
@@ -72,6 +81,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     ``max_repeat_percent`` of them in repeated three-word windows. ``left_percent``: the length of
     ``clean_text``, which lacks the lines that ``boilerplate_lines`` (it takes ``line_limits``)
     finds, in percent of the text's. ``kept``: not base_failed, and at least ``min_left_percent`` is left.
+    A text of which such lines make up more than ``copy_percent`` counts as a near copy. It gets
+    those lines back of which it is the first holder (by hash) on its host, so of many near copies
+    of an article one stays whole.
 
     Null and empty texts have no words and fail. Repeated rows are judged alike and all returned.
     An empty table gives an empty result.
@@ -79,18 +91,20 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
              "clean_text", "left_percent", "base_failed", "kept"]
     own = [c for c in docs.columns if c not in added]
-    common = boilerplate_lines(docs, host, text, **line_limits)
+    # Written first, so that Spark can split the rows of a text that one host repeats very often.
+    common = materialize(boilerplate_lines(docs, host, text, **line_limits),
+                         new_run_dir(docs.sparkSession, "boilerplate"))
     counted = docs.select(
         *own, text_statistics(F.col(text)).alias("_s"),
         F.xxhash64(F.col(host)).alias("_host"), F.xxhash64(F.col(text)).alias("_text"))
     joined = counted.join(common, ["_host", "_text"], "left")
     failed = (F.col("_s.n_words") < min_words) | (
         100 * F.col("_s.n_repeat_words") > max_repeat_percent * F.col("_s.n_words"))
-    kept_lines = F.filter(
-        F.arrays_zip(F.split(F.col(text), "\n", -1).alias("line"), plain_lines(F.col(text)).alias("plain")),
-        lambda x: ~F.array_contains(F.col("_lines"), F.xxhash64(x["plain"])))
+    own_length = (100 - copy_percent) * F.length(F.col(text))
     clean = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(
-        F.array_join(F.transform(kept_lines, lambda x: x["line"]), "\n"))
+        bind(without_lines(F.col(text), F.col("_lines")), lambda x: F.when(
+            (100 * F.length(x) >= own_length) | (F.size("_lines") == F.size("_later")), x
+        ).otherwise(without_lines(F.col(text), F.col("_later")))))
     left = F.when(F.col("_lines").isNull(), 100.0).otherwise(
         100 * F.length("clean_text") / F.length(F.col(text)))
     cleaned = joined.withColumn("clean_text", clean).withColumn("left_percent", left)

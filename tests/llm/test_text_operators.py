@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankfold.llm.language_id import ByteTagger, fit_language_tagger, predict_language
 from rankfold.llm.mixing import mix_sources, poisson_table
 from rankfold.llm.packing import best_fit_decreasing, lower_bound, pack_documents
-from rankfold.llm.quality_classifier import fit_quality_model, score_quality
+from rankfold.llm.quality_classifier import View, fit_quality_model, score_quality, sure_labels
 from rankfold.llm.quality_rules import apply_quality_rules
 from rankfold.llm.tokens import count_tokens, load_pieces, load_words, tokenizer_file
 
@@ -92,6 +92,14 @@ def test_left_percent_counts_digits_and_repeated_lines(spark):
         assert not row["kept"]
 
 
+def test_one_of_many_near_copies_stays_whole(spark):
+    article = [own_words(i, 20) for i in range(8)]
+    texts = ["\n".join(article[:i % 8] + [own_words(8 + i, 20)] + article[i % 8 + 1:]) for i in range(14)]
+    rows = apply_quality_rules(documents(spark, texts + texts[:1] * 3), min_documents=5).collect()
+    kept = {r["text"] for r in rows if r["kept"]}
+    assert len(kept) == 1 and all(r["clean_text"] == r["text"] for r in rows if r["kept"])
+
+
 def test_poisson_table_and_mixture(spark):
     sums = spark.range(1).select(poisson_table(F.lit(3.5))).first()[0]
     want = np.cumsum([math.exp(-3.5) * 3.5 ** k / math.factorial(k) for k in range(len(sums))])
@@ -186,6 +194,18 @@ def test_quality_model_separates_held_out_documents(spark, corpus, data_root):
     assert fit_quality_model(corpus, labels.limit(0)) is None
 
 
+def test_views_learn_from_what_the_other_is_sure_about_in_all_documents(spark):
+    """Made-up features: the text view knows 1 (good) and 2 (bad), the metadata view nothing."""
+    views = {"text": View(1), "metadata": View(1)}
+    views["text"].names, views["text"].weights = np.array([-1, 1, 2]), np.array([0.0, 5.0, -5.0])
+    rows = [([k % 4], [100 + k % 4], k / 4000) for k in range(4000)]
+    table = spark.createDataFrame(rows, "text array<int>, metadata array<int>, _draw double").repartition(7)
+    limits = {"text": (-4.0, 4.0), "metadata": (-4.0, 4.0)}
+    every, some = (sure_labels(table, views, limits, n)["metadata"] for n in (2000, 500))
+    assert [x[0] for x in every[0].to_pylist()] == [101, 102] * 1000 and every[1].tolist() == [1.0, 0.0] * 1000
+    assert len(some[0]) == 500 and len(sure_labels(table, views, limits, 9)["text"][0]) == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert apply_quality_rules(none).isEmpty() and mix_sources(none).isEmpty()
