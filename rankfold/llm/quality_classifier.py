@@ -190,9 +190,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     class, the other view learns from about ``drawn_rows``, others each time. None when only one
     class exists.
     """
-    marks = labels.groupBy(F.col(key).alias("_key")).agg(
+    spark = docs.sparkSession
+    # Written first: with its exact size known, it is broadcast if small, and no text is shuffled.
+    marks = materialize(labels.groupBy(F.col(key).alias("_key")).agg(
         F.when((F.min("quality") == 0) | (F.max("toxic") == 1), 0.0)
-        .when(F.min("quality") == 1, 1.0).alias("_good"))
+        .when(F.min("quality") == 1, 1.0).alias("_good")), new_run_dir(spark, "label-marks"))
     columns = [c for c in metadata if c in docs.columns]
     rows = docs.join(marks, F.col(key) == F.col("_key"), "left").select(
         F.col(text).alias("_text"), metadata_view(docs, columns).alias("metadata"), "_good",
@@ -207,7 +209,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     good = sample["_good"].to_numpy()
     if len(np.unique(good[::4])) < 2:
         return None
-    unlabelled = materialize(features(rows.where("_good is null")), new_run_dir(docs.sparkSession, "unlabelled"))
+    unlabelled = materialize(features(rows.where("_good is null")), new_run_dir(spark, "unlabelled"))
     return fit_by_cotraining({name: packed(sample[name]) for name in VIEWS}, good, unlabelled,
                              rounds, sure, drawn_rows)
 
