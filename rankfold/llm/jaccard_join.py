@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.llm.components import connected_components, join_groups
+from rankfold.llm.matches import left_join_few, split_by_match
 from rankfold.llm.shared_keys import PACKED, bins_for, in_bulk, receive, send
 from rankfold.llm.suffix_array import ranges, runs
 from rankfold.session import materialize, new_run_dir, shuffle_partitions
@@ -151,7 +152,7 @@ def ngram_jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "
     early = connected_components(equal_to_first(some.select("doc_id", F.explode("keys").alias("key")), ["key"]))
     joined = materialize(early.join(copies, F.col("node") == F.col("b"), "left").select(
         F.col("node").alias("doc_id"), "component", F.isnotnull("b").alias("copy")), new_run_dir(spark, "near-copies"))
-    distinct = source.join(joined, "doc_id", "left").where("copy is null or not copy").select(
+    distinct = left_join_few(source, joined, ["doc_id"]).where("copy is null or not copy").select(
         F.coalesce("component", "doc_id").alias("doc_id"), "text")
     met = links_by_blocks(distinct, n, percent, described.agg(F.sum("n_shingles")).first()[0] or 0)
     candidates = connected_components(met.unionAll(
@@ -245,7 +246,7 @@ def link_candidates(source: DataFrame, candidates: DataFrame, sizes: DataFrame,
         return pd.concat(found)
 
     def multiply(rows: DataFrame) -> DataFrame:
-        cells = rows.join(source, "doc_id")
+        cells = rows.join(split_by_match(source, rows, ["doc_id"])[0].hint("merge"), "doc_id")
         cell = F.xxhash64("group", "part")
         return materialize(cells.withColumn(
             "bundle", F.when(F.col("parts") > 1, cell).otherwise(F.pmod(cell, F.lit(bundles)))

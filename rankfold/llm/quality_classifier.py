@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankfold.llm.matches import left_join_few
 from rankfold.llm.mixing import uniform
 from rankfold.session import materialize, new_run_dir
 
@@ -191,14 +192,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     class exists.
     """
     spark = docs.sparkSession
-    # Written first: with its exact size known, it is broadcast if small, and no text is shuffled.
     marks = materialize(labels.groupBy(F.col(key).alias("_key")).agg(
         F.when((F.min("quality") == 0) | (F.max("toxic") == 1), 0.0)
         .when(F.min("quality") == 1, 1.0).alias("_good")), new_run_dir(spark, "label-marks"))
     columns = [c for c in metadata if c in docs.columns]
-    rows = docs.join(marks, F.col(key) == F.col("_key"), "left").select(
-        F.col(text).alias("_text"), metadata_view(docs, columns).alias("metadata"), "_good",
-        uniform(seed, F.col(key)).alias("_place"))
+    described = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"),
+                            metadata_view(docs, columns).alias("metadata"), uniform(seed, F.col(key)).alias("_place"))
+    rows = left_join_few(described, marks, ["_key"])
 
     def features(part: DataFrame) -> DataFrame:
         return part.select(text_view(F.col("_text")).alias("text"), "metadata", "_good", "_place")

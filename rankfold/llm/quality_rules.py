@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankfold.llm.matches import left_join_few
 from rankfold.llm.words import (NOT_BLANK, bind, lines_with_words, words,
                                 words_in_repeated_windows)
 from rankfold.session import materialize, new_run_dir
@@ -94,12 +95,12 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     # Written first, so that Spark can split the rows of a text that one host repeats very often.
     common = materialize(boilerplate_lines(docs, host, text, **line_limits),
                          new_run_dir(docs.sparkSession, "boilerplate"))
-    counted = docs.select(
-        *own, text_statistics(F.col(text)).alias("_s"),
-        F.xxhash64(F.col(host)).alias("_host"), F.xxhash64(F.col(text)).alias("_text"))
-    joined = counted.join(common, ["_host", "_text"], "left")
-    failed = (F.col("_s.n_words") < min_words) | (
-        100 * F.col("_s.n_repeat_words") > max_repeat_percent * F.col("_s.n_words"))
+    named = docs.select(*own, F.xxhash64(F.col(host)).alias("_host"), F.xxhash64(F.col(text)).alias("_text"))
+    # As generated columns the statistics are computed once, however often they are used.
+    joined = left_join_few(named, common, ["_host", "_text"]).select(
+        "*", F.inline(F.array(text_statistics(F.col(text)))))
+    failed = (F.col("n_words") < min_words) | (
+        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     own_length = (100 - copy_percent) * F.length(F.col(text))
     clean = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(
         bind(without_lines(F.col(text), F.col("_lines")), lambda x: F.when(
@@ -109,5 +110,5 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
         100 * F.length("clean_text") / F.length(F.col(text)))
     cleaned = joined.withColumn("clean_text", clean).withColumn("left_percent", left)
     return cleaned.select(
-        *own, "_s.*", "clean_text", "left_percent", failed.alias("base_failed"),
+        *own, *added[:7], failed.alias("base_failed"),
         (~failed & (F.col("left_percent") >= min_left_percent)).alias("kept"))
