@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankfold.operators.upsert import LatestTable, latest_with_time
+from rankfold.session import setting
 from rankfold.sources.checked import RATINGS_SCHEMA
 from rankfold.streaming import ratings as RS
 from rankfold.streaming import scoring as SC
@@ -52,6 +53,23 @@ def test_support_and_stats_streams(spark):
     assert tuple(RS.read_stats_changes(spark, f"{base}/d_out").first()) == (4, 3, 2)
 
 
+def _state(query):
+    """The number of stateful steps of a finished stream, the partitions of each and where they are kept."""
+    steps = query.lastProgress["stateOperators"]
+    return len(steps), {s["numShufflePartitions"] for s in steps}, all(
+        any(name.startswith("rocksdb") for name in s["customMetrics"]) for s in steps)
+
+
+def test_dataset_stats_keep_one_state_of_what_was_seen(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    _write(spark, ROWS_A, f"{base}/src/a")
+    with setting(spark, "spark.sql.shuffle.partitions", "200"):
+        query = RS.dataset_stats_stream(RS.rating_events(spark, f"{base}/src/*"), f"{base}/out", f"{base}/ck")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert _state(query) == (2, {2 * spark.sparkContext.defaultParallelism}, True)
+
+
 def test_upsert_stream_is_idempotent(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
     table = LatestTable(spark, f"{base}/table")
