@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rankfold.operators import factors as FA
 from rankfold.session import materialize, new_run_dir
+from rankfold.sources import sinks
 
 
 def _index(spark, key):
@@ -20,3 +21,11 @@ def test_user_vectors_are_decoded_without_a_broadcast(spark):
     decoded = FA.decode_user_factors(FA.init_user_factors(index), index)
     assert _broadcasts(decoded) == 0
     assert decoded.count() == 49
+
+
+def test_users_are_exported_without_a_broadcast(spark, monkeypatch):
+    index, written = _index(spark, "user_id"), []
+    monkeypatch.setattr(sinks, "decode_user_factors", lambda *a: written.append(FA.decode_user_factors(*a)) or written[-1])
+    items = _index(spark, "movie_id")
+    sinks.save_model(FA.init_user_factors(index), FA.init_item_factors(items), index, items, new_run_dir(spark, "saved"))
+    assert [_broadcasts(x) for x in written] == [0]
