@@ -29,3 +29,10 @@ def test_users_are_exported_without_a_broadcast(spark, monkeypatch):
     items = _index(spark, "movie_id")
     sinks.save_model(FA.init_user_factors(index), FA.init_item_factors(items), index, items, new_run_dir(spark, "saved"))
     assert [_broadcasts(x) for x in written] == [0]
+
+
+def test_movie_vectors_are_decoded_without_a_broadcast(spark):
+    index = _index(spark, "movie_id")
+    decoded = FA.decode_item_factors(FA.init_item_factors(index), index)
+    assert _broadcasts(decoded) == 0
+    assert decoded.count() == 49
