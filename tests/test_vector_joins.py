@@ -36,3 +36,11 @@ def test_movie_vectors_are_decoded_without_a_broadcast(spark):
     decoded = FA.decode_item_factors(FA.init_item_factors(index), index)
     assert _broadcasts(decoded) == 0
     assert decoded.count() == 49
+
+
+def test_scoring_pairs_broadcasts_no_user_vectors(spark):
+    users, movies = _index(spark, "user_id"), _index(spark, "movie_id")
+    pairs = users.select(F.col("id").alias("u"), F.col("id").alias("i"))
+    scored = FA.score_pairs(pairs, FA.init_user_factors(users), FA.init_item_factors(movies), 25)
+    assert _broadcasts(scored) == 1
+    assert scored.count() == 49
