@@ -117,6 +117,20 @@ def test_request_stream_emits_each_request_once(spark):
     assert out == {1: (2.5, None), 2: (None, "no_user"), 3: (None, "no_item")}
 
 
+def test_request_stream_does_not_broadcast_the_model(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    users = spark.createDataFrame([("u1", [1.0, 0.0])], "user_id string, v array<double>")
+    items = spark.createDataFrame([("m1", [2.0, 1.0], 0.5)], "movie_id string, v array<double>, b double")
+    SC.validated_model(users, items, f"{base}/model", 2)
+    users, items = (spark.read.parquet(f"{base}/model/{name}") for name in ("users", "items"))
+    rows = [(1, "u1", "m1", dt.datetime(2026, 10, 1))]
+    spark.createDataFrame(rows, SC.REQUEST_SCHEMA).write.parquet(f"{base}/src/a")
+    query = SC.score_requests_stream(SC.request_events(spark, f"{base}/src/*"), users, items, f"{base}/out", f"{base}/ck", k=2)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_latest_table_deltas_and_compaction(spark):
     base = tempfile.mkdtemp(prefix="latest-table-")
     table = LatestTable(spark, f"{base}/t", compact_every=2)
