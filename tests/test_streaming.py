@@ -73,7 +73,7 @@ def test_dataset_stats_keep_one_state_of_what_was_seen(spark):
 def test_rating_streams_keep_their_state_on_disk(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
     _write(spark, ROWS_A, f"{base}/src/a")
-    for name, steps in (("item_support_stream", 2),):
+    for name, steps in (("item_support_stream", 2), ("latest_ratings_stream", 1)):
         query = getattr(RS, name)(RS.rating_events(spark, f"{base}/src/*"), f"{base}/{name}/out", f"{base}/{name}/ck")
         query.awaitTermination()
         assert _state(query) == (steps, {8}, True)
