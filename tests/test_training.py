@@ -269,3 +269,15 @@ def test_tuning_ranks_every_candidate_by_held_out_accuracy(spark):
 def test_figures_are_written_as_a_table(spark, tmp_path):
     sinks.write_figures(spark, {"ok": 3, "seconds": 0.5}, f"{tmp_path}/figures")
     assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/figures").collect()} == {("ok", 3.0), ("seconds", 0.5)}
+
+
+def test_candidates_share_batches_that_each_would_draw(spark, monkeypatch):
+    from rankfold.plans.tune import tune
+    drawn, sample = [], TR.sample_batches
+    monkeypatch.setattr(TR, "sample_batches", lambda *a: drawn.append(a[3]) or sample(*a))
+    cfg = RankConfig(batch_size=40, steps=2, seed=9, support_threshold=1)
+    both = {r["learning_rate"]: r for r in tune(small(spark), cfg, ks=(2,), learning_rates=(0.05, 0.5)).collect()}
+    assert drawn == [[1, 2]]
+    alone = tune(small(spark), cfg, ks=(2,), learning_rates=(0.5,)).first()
+    assert both[0.5]["train_loss"] == pytest.approx(alone["train_loss"], rel=1e-12)
+    assert both[0.5]["heldout_accuracy"] == alone["heldout_accuracy"]
