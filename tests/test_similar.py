@@ -5,8 +5,9 @@ import os
 import numpy as np
 import pytest
 
-from rankfold.operators.similar import similar_movies, usable_vectors
+from rankfold.operators.similar import BLOCKS, similar_movies, usable_vectors
 from rankfold.plans import jobs
+from rankfold.session import scratch_root
 
 SCHEMA = "movie_id string, v array<double>, b double"
 
@@ -33,6 +34,18 @@ def test_equals_all_comparisons(spark, group, spread):
     assert found.skipped > (0.1 if spread < 1 else -1)
 
 
+def test_vectors_are_sent_once_per_block(spark):
+    rng = np.random.default_rng(5)
+    table = spark.createDataFrame([(f"m{a:03d}", rng.normal(size=4).tolist(), None) for a in range(200)], SCHEMA)
+    root = scratch_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    similar_movies(usable_vectors(table, 4), 3, group_movies=2)
+    folder, = [f"{root}/{name}" for name in set(os.listdir(root)) - before if name.startswith("similar-movies-")]
+    # A row per group in each cell, where there was one per pair of groups.
+    groups = spark.read.parquet(f"{folder}/groups").count()
+    assert groups > 50 and spark.read.parquet(f"{folder}/compared").count() <= (BLOCKS + 1) * groups
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [("a", [1.0, 0.0], 1.0), ("b", [1e-200, 1e-200], None), ("c", [1e200, 0.0], 0.0), ("d", [0.0, 0.0], 0.0),
