@@ -34,6 +34,22 @@ def test_gradient_vanishes(monkeypatch, scale, pairs):
     assert np.abs(gradient(v, rated, others)).max() / 0.005 < 1e-7
 
 
+def test_many_movies_are_read_a_few_times(monkeypatch):
+    monkeypatch.setattr(fold_in, "SOME_MOVIES", (64, 512))
+    monkeypatch.setattr(fold_in, "BLOCK_MOVIES", 700)
+    rng = np.random.default_rng(6)
+    q, b = rng.normal(size=(3000, 4)), rng.normal(size=3000)
+    sets = [np.sort(rng.choice(3000, n, replace=False)) for n in (1, 3, 20, 200)]
+    want = [fold_in.best_vector((q[x], b[x]), (np.delete(q, x, 0), np.delete(b, x))) for x in sets]
+    passes, gradients = [], fold_in.gradients
+    monkeypatch.setattr(fold_in, "gradients", lambda *args: passes.append(len(args[1])) or gradients(*args))
+    got = fold_in.best_vectors(sets, q, b)
+    assert np.abs(np.array(got) - want).max() < 1e-8 and 4 < sum(passes) <= 4 * 12
+    # Scores too far apart for powers of e are solved the plain way.
+    far = fold_in.best_vectors(sets[:1], 1e4 * q, 1e4 * b)[0]
+    assert np.isfinite(far).all()
+
+
 def test_which_users_get_a_vector(spark):
     rng = np.random.default_rng(4)
     movies = [(f"m{k}", rng.normal(size=2).tolist(), float(rng.normal())) for k in range(6)]
