@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from rankfold.config import RankConfig
-from rankfold.operators.pair_ranks import held_out_pairs, rank_pairs, with_auc
+from rankfold.operators.pair_ranks import count_below, held_out_pairs, rank_pairs, with_auc
+from rankfold.operators.serving import block_scores
 from rankfold.plans import jobs
 from rankfold.plans.judging import heldout_accuracy, retrain_and_publish
 from rankfold.sources import fs
@@ -43,6 +44,16 @@ def test_ranks_equal_brute_force(spark, sizes):
     assert all(0 <= r["auc"] <= 1 for r in with_auc(got).collect())
 
 
+def test_counts_equal_those_of_added_up_scores():
+    rng = np.random.default_rng(8)
+    users, items, bias = rng.normal(size=(5, 25)), rng.normal(size=(300, 25)), rng.normal(size=300)
+    items[100:200], bias[100:200] = items[7], bias[7]  # ties that a matrix product may not show
+    for scale in (1.0, 1e160):  # the larger overflows when squared
+        scores = block_scores(scale * users, items, bias)
+        below, equal = count_below(scale * users, items, bias, scores[:, 7])
+        assert (below == (scores < scores[:, [7]]).sum(1)).all() and (equal == 101).all()
+
+
 def test_judged_pairs_do_not_depend_on_the_model(spark, sf_small):
     ratings = spark.read.parquet(os.path.join(sf_small, "ratings.parquet"))
     runs = [heldout_accuracy(ratings, RankConfig(k=k, steps=steps, seed=seed, batch_size=500))
