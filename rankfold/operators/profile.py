@@ -6,11 +6,15 @@ distinct counts, a heavy-hitter sketch for popular movies and ``percentile_appro
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.operators.prepare import select_ratings
 
+RATINGS_PER_TASK = 250_000  # of a report
+
 
 def ratings_profile(ratings: DataFrame) -> DataFrame:
     """One row per type value as stored (null is its own group): counts, nulls and time range."""
@@ -107,15 +111,21 @@ def ratings_report(ratings: DataFrame) -> DataFrame:
     """Ratings and users by type, month (UTC) and whole score, with all subtotals.
 
     ``by_type``, ``by_month`` and ``by_score`` tell a subtotal (false) from a null value (true). Rows
-    with equal ``rating_id`` are one rating. Each user's ratings are counted before the eight groupings
-    are formed, so these read far fewer rows.
+    with equal ``rating_id`` are one rating. Each user's ratings are counted first. A user's rows then
+    meet in one task, which forms the eight groupings of them, so these are never moved. There are as
+    many tasks as keep each to about ``RATINGS_PER_TASK`` ratings.
     """
     month = F.date_trunc("month", F.to_utc_timestamp("rating_timestamp", F.current_timezone())).cast("date")
     score = F.floor(F.when(~F.isnan("rating"), F.col("rating"))).cast("double")
     keys = ["type", "month", "score"]
+    flags = [f"by_{c}" for c in keys]
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // RATINGS_PER_TASK))
     once = ratings.select("rating_id", "user_id", "type", month.alias("month"), score.alias("score")
-                          ).dropDuplicates(["rating_id"])
-    per_user = once.groupBy(*keys, "user_id").agg(F.count("*").alias("n"))
-    return per_user.cube(*keys).agg(
-        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in keys], F.sum("n").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users")).select(*[f"by_{c}" for c in keys], *keys, "n_ratings", "n_users")
+                          ).repartition(tasks, "rating_id").dropDuplicates(["rating_id"])
+    per_user = once.repartition(tasks, *keys, "user_id").groupBy(*keys, "user_id").agg(F.count("*").alias("n"))
+    groupings = F.array(*[F.struct(*[F.lit(x).alias(by) for x, by in zip(chosen, flags)])
+                          for chosen in product((True, False), repeat=len(keys))])
+    grouped = per_user.repartition(tasks, "user_id").select("*", F.inline(groupings)).select(
+        *flags, *[F.when(F.col(by), F.col(c)).alias(c) for by, c in zip(flags, keys)], "user_id", "n")
+    return grouped.groupBy(*flags, *keys, "user_id").agg(F.sum("n").alias("n")).groupBy(*flags, *keys).agg(
+        F.sum("n").alias("n_ratings"), F.count("user_id").alias("n_users"))
