@@ -140,6 +140,18 @@ def test_request_stream_does_not_broadcast_the_model(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_request_stream_has_no_more_tasks_than_keep_all_cores_busy(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    users = spark.createDataFrame([("u1", [1.0, 0.0])], "user_id string, v array<double>")
+    items = spark.createDataFrame([("m1", [2.0, 1.0], 0.5)], "movie_id string, v array<double>, b double")
+    spark.createDataFrame([(1, "u1", "m1", dt.datetime(2026, 10, 1))], SC.REQUEST_SCHEMA).write.parquet(f"{base}/src/a")
+    with setting(spark, "spark.sql.shuffle.partitions", "200"):
+        query = SC.score_requests_stream(SC.request_events(spark, f"{base}/src/*"), users, items, f"{base}/out",
+                                         f"{base}/ck", k=2)
+        query.awaitTermination()
+    assert _state(query) == (1, {2 * spark.sparkContext.defaultParallelism}, True)
+
+
 def test_latest_table_deltas_and_compaction(spark):
     base = tempfile.mkdtemp(prefix="latest-table-")
     table = LatestTable(spark, f"{base}/t", compact_every=2)
